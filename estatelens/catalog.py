@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import cleaning, reports
-from estatelens.sources import read_sale_feed, read_view_scale
+from estatelens.operators import cleaning, history, quality, quantiles, ranking, reports
+from estatelens.sources import read_sale_feed, read_training_feed, read_view_scale
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,83 @@ def sale_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five typed lines in full column order."""
     return reports.preview(_lines(spark, data_dir), 5)
+
+
+# --- quality and delivery ----------------------------------------------------
+
+def sale_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered field of the report feed: lines, missing, unreadable, distinct texts."""
+    return quality.sale_feed_profile(read_sale_feed(spark, data_dir))
+
+
+def model_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field of the model feed: rows, missing, unreadable, distinct texts."""
+    return quality.model_feed_profile(read_training_feed(spark, data_dir))
+
+
+def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: arrival, data lines, header lines and late lines."""
+    return quality.feed_file_audit(read_sale_feed(spark, data_dir))
+
+
+# --- sale history ------------------------------------------------------------
+
+def dedupe_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct typed line with its number of copies and first arrival."""
+    return history.dedupe_sale_lines(_lines(spark, data_dir))
+
+
+def price_stats_by_zipcode_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zipcode price statistics counting each distinct line once."""
+    return history.price_stats_by_zipcode_distinct(_lines(spark, data_dir))
+
+
+def price_stats_by_zipcode_for_period(spark: SparkSession, data_dir: str,
+                                      start: str = "2023-01-01", end: str = "2024-01-01") -> DataFrame:
+    """Zipcode price statistics over sales dated in [start, end)."""
+    return history.price_stats_by_zipcode_for_period(_lines(spark, data_dir), start, end)
+
+
+def corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sale with the price of its latest delivery."""
+    return history.corrected_sales(_lines(spark, data_dir))
+
+
+def latest_sale_per_house(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each house's latest sale and its number of sale dates."""
+    return history.latest_sale_per_house(_lines(spark, data_dir))
+
+
+def monthly_sales_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, priced lines and mean price per zipcode and sale month."""
+    return history.monthly_sales_by_zipcode(_lines(spark, data_dir))
+
+
+# --- quantiles, distinct counts and top-k -----------------------------------
+
+def median_price_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median price and priced-line count per zipcode."""
+    return quantiles.median_by_group(_lines(spark, data_dir), ["zipcode"], "price", "median_price", "priced")
+
+
+def approx_price_quantiles_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of price per zipcode (rank error <= 0.01%)."""
+    return quantiles.approx_quantiles_by_group(_lines(spark, data_dir), ["zipcode"], "price",
+                                               [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"],
+                                               accuracy=10_000, count_name="priced")
+
+
+def approx_distinct_houses_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and an estimate of distinct houses per zipcode."""
+    return quantiles.approx_distinct_by_group(_lines(spark, data_dir), ["zipcode"], "id", rsd=0.01,
+                                              count_name="lines", distinct_name="houses")
+
+
+def top_zipcodes_by_avg_price(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k zipcodes with the highest mean price."""
+    return ranking.top_zipcodes_by_avg_price(price_stats_by_zipcode(spark, data_dir), k)
+
+
+def top_priced_sales(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k highest-priced sale lines."""
+    return ranking.top_priced_sales(_lines(spark, data_dir), k)
