@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import cleaning, history, quality, quantiles, ranking, reports
-from estatelens.sources import read_sale_feed, read_training_feed, read_view_scale
+from estatelens import sinks
+from estatelens.operators import cleaning, features, history, quality, quantiles, ranking, reports
+from estatelens.plans import model_job, reports_job
+from estatelens.schema import LABEL_FIELDS, MODEL_COLUMNS, REPORT_FILES
+from estatelens.session import work_folder
+from estatelens.sinks import read_metrics_lines, write_metrics
+from estatelens.sources import read_sale_feed, read_training_feed, read_view_scale, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +156,146 @@ def top_zipcodes_by_avg_price(spark: SparkSession, data_dir: str, k: int = 10) -
 def top_priced_sales(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k highest-priced sale lines."""
     return ranking.top_priced_sales(_lines(spark, data_dir), k)
+
+
+# --- the model ---------------------------------------------------------------
+
+def _typed_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.type_training_rows(read_training_feed(spark, data_dir), strict=True)
+
+
+def _prepared(spark: SparkSession, data_dir: str):
+    typed = _typed_training(spark, data_dir)
+    codes, fills = model_job.fit_preparation(typed)
+    return typed, codes, fills
+
+
+def load_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed model-feed rows; an unreadable number stops the job."""
+    return _typed_training(spark, data_dir)
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model row's id and the codes of its waterfront, view and condition labels."""
+    typed = _typed_training(spark, data_dir)
+    encoded, _ = features.encode_categories(typed.select("id", *LABEL_FIELDS))
+    return encoded
+
+
+def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median of every model column after encoding: the fill values."""
+    typed = _typed_training(spark, data_dir)
+    encoded, _ = features.encode_categories(typed.select(*MODEL_COLUMNS))
+    return features.column_medians(encoded, MODEL_COLUMNS)
+
+
+def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate medians of the model columns (rank error at most 0.01%)."""
+    typed = _typed_training(spark, data_dir)
+    encoded, _ = features.encode_categories(typed.select(*MODEL_COLUMNS))
+    return features.approx_column_medians(encoded, MODEL_COLUMNS, accuracy=10_000)
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, price and the ten features, encoded and median-filled."""
+    typed, codes, fills = _prepared(spark, data_dir)
+    return features.feature_matrix(typed, codes, fills)
+
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct house id with its side of the seeded 80/20 split."""
+    ids = _typed_training(spark, data_dir).select("id").distinct()
+    return ids.select("id", features.is_test_row("id", 42, 0.2).alias("is_test"))
+
+
+def split_train_test_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct house id; exactly ceil(0.2 n) of them are test ids."""
+    typed = _typed_training(spark, data_dir)
+    cutoff = features.exact_split_cutoff(typed, "id", 42, 0.2)
+    ids = typed.select("id").distinct()
+    return ids.select("id", features.is_test_row_exact(cutoff, "id", 42).alias("is_test"))
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows marked by the split and standardised with training statistics."""
+    typed, codes, fills = _prepared(spark, data_dir)
+    matrix = features.feature_matrix(typed, codes, fills)
+    scaled, _ = model_job.scaled_split(matrix, features.is_test_row("id", 42, 0.2))
+    return scaled
+
+
+def price_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted intercept and coefficients in scaled units."""
+    run = model_job.train_price_model(read_training_feed(spark, data_dir))
+    return run.model.linear.terms(spark)
+
+
+def test_set_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, filled price and predicted price of every test row."""
+    return model_job.train_price_model(read_training_feed(spark, data_dir)).predictions
+
+
+def train_price_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The model job: returns (mse, r2) and writes the metric file and test predictions.
+
+    Side outputs go to ``work_dir`` (default: a fresh folder under the session's
+    checkpoint folder): ``results.txt`` and the ``predictions`` Parquet table.
+    """
+    run = model_job.train_price_model(read_training_feed(spark, data_dir))
+    work_dir = work_dir or work_folder(spark, "price_model")
+    run.predictions.write.mode("overwrite").parquet(f"{work_dir}/predictions")
+    metrics = run.metrics.cache()
+    write_metrics(spark, metrics, f"{work_dir}/results.txt")
+    return metrics
+
+
+def write_model_metrics(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the model's metric file and return its two lines."""
+    run = model_job.train_price_model(read_training_feed(spark, data_dir))
+    path = path or f"{work_folder(spark, 'model_metrics')}/results.txt"
+    write_metrics(spark, run.metrics, path)
+    return read_metrics_lines(spark, path)
+
+
+def train_price_model_exact_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model metrics when exactly ceil(0.2 n) house ids are held out."""
+    return model_job.train_price_model(read_training_feed(spark, data_dir), exact=True).metrics
+
+
+def train_price_model_train_only_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model metrics with codes and medians learned from training rows only."""
+    return model_job.train_price_model_train_only_fit(read_training_feed(spark, data_dir)).metrics
+
+
+def predict_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report-feed line scored by the model trained on the model feed."""
+    run = model_job.train_price_model(read_training_feed(spark, data_dir))
+    return model_job.score_sale_lines(run.model, _lines(spark, data_dir))
+
+
+# --- report files ------------------------------------------------------------
+
+def validate_sale_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(lines, priced) of the report feed, after the missing/empty/no-price checks."""
+    return reports_job.validate_sale_feed(spark, table_path(data_dir, "house_sales_raw"))
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Publish the four reports as single CSV files; returns (report, rows)."""
+    dest = dest or work_folder(spark, "reports")
+    return reports_job.refresh_reports(spark, table_path(data_dir, "house_sales_raw"), dest)
+
+
+def publish_reports(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Publish the four report tables under their file names; returns (report, rows)."""
+    dest = dest or work_folder(spark, "published")
+    named = {REPORT_FILES[n]: df for n, df in reports.all_reports(_lines(spark, data_dir)).items()}
+    return sinks.publish_reports(spark, named, dest)
+
+
+def write_report_csv(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Write the bedrooms report as CSV part files and read it back typed."""
+    dest = dest or f"{work_folder(spark, 'report_csv')}/house_features_analysis"
+    report = reports.features_by_bedrooms(_lines(spark, data_dir))
+    sinks.write_csv(report, dest)
+    return sinks.read_report_csv(spark, dest, "bedrooms int, avg_price double, avg_sqft double, count bigint")

@@ -156,3 +156,25 @@ WHERE id IS DISTINCT FROM 'id'
   AND replace(replace(replace(price, '"', ''), ',', ''), ' ', '') <> ''
   AND NOT regexp_full_match(replace(replace(replace(price, '"', ''), ',', ''), ' ', ''), '[+-]?[0-9]+(\.[0-9]+)?')
 """
+
+
+def _training_sql() -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    dec = r"'[+-]?[0-9]+(\.[0-9]+)?'"
+    intp = "'[+-]?[0-9]+'"
+    parts = []
+    for c in SALE_FIELDS:
+        present = f"CASE WHEN {c} IS NULL OR {c} IN ({tokens}) THEN NULL ELSE {c} END"
+        t = SALE_TYPES[c].typeName()
+        if t == "string" or c == "date":
+            parts.append(f"  {present} AS {c}")
+            continue
+        text = f"replace(replace({present}, '$', ''), ',', '')" if c in _MONEY_FIELDS else present
+        sql_type = {"long": "BIGINT", "integer": "INTEGER", "double": "DOUBLE"}[t]
+        pattern = intp if t in ("long", "integer") else dec
+        parts.append(f"  CASE WHEN regexp_full_match({text}, {pattern}) THEN TRY_CAST({text} AS {sql_type}) END AS {c}")
+    return "SELECT\n" + ",\n".join(parts) + "\nFROM house_training_raw"
+
+
+# Typed model-feed rows in DuckDB SQL over a view named house_training_raw.
+TRAINING_ROWS_SQL = _training_sql()
