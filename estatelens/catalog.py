@@ -10,10 +10,11 @@ Jobs that write files place them in a fresh folder under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens import sinks
 from estatelens.operators import cleaning, features, history, quality, quantiles, ranking, reports
-from estatelens.plans import model_job, reports_job
+from estatelens.plans import merge_job, model_job, reports_job
 from estatelens.schema import LABEL_FIELDS, MODEL_COLUMNS, REPORT_FILES
 from estatelens.session import work_folder
 from estatelens.sinks import read_metrics_lines, write_metrics
@@ -299,3 +300,26 @@ def write_report_csv(spark: SparkSession, data_dir: str, dest: str | None = None
     report = reports.features_by_bedrooms(_lines(spark, data_dir))
     sinks.write_csv(report, dest)
     return sinks.read_report_csv(spark, dest, "bedrooms int, avg_price double, avg_sqft double, count bigint")
+
+
+# --- incremental merge -------------------------------------------------------
+
+def incremental_sales_merge(spark: SparkSession, data_dir: str, table: str | None = None,
+                            months_per_merge: int = 6) -> DataFrame:
+    """Merge the feed's files into a table of current sales, in arrival order.
+
+    Files are merged in arrival windows of ``months_per_merge`` months (a file
+    is never split: all its lines share one arrival time), then the first
+    window is merged again to show that re-merging changes nothing.  Returns
+    the final table: one row per sale with its winning price and arrival.
+    """
+    table = table or work_folder(spark, "current_sales")
+    lines = _lines(spark, data_dir)
+    window = F.floor((F.year("received_at") * 12 + F.month("received_at") - 1) / months_per_merge)
+    keyed = lines.withColumn("_window", window)
+    windows = sorted(r["_window"] for r in keyed.select("_window").distinct().collect())
+    for w in windows:
+        merge_job.merge_sale_files(spark, keyed.where(F.col("_window") == w).drop("_window"), table)
+    if windows:
+        merge_job.merge_sale_files(spark, keyed.where(F.col("_window") == windows[0]).drop("_window"), table)
+    return merge_job.current_sales(spark, table)

@@ -58,3 +58,15 @@ def single_part(spark: SparkSession, folder: str, suffix: str) -> str:
     if len(parts) != 1:
         raise OSError(f"expected one {suffix} part in {folder}, found {len(parts)}")
     return parts[0]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (milliseconds since the epoch)."""
+    fs, p = _fs_and_path(spark, path)
+    fs.setTimes(p, int(millis), -1)
