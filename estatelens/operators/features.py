@@ -37,23 +37,30 @@ class LabelCodes:
 
 
 def fit_label_codes(df: DataFrame, cols: Sequence[str] = LABEL_FIELDS) -> LabelCodes:
-    """Sort each column's distinct present labels by code point and number them from 0."""
+    """Sort each column's distinct present labels by code point and number them from 0.
+
+    The distinct labels are found by one distributed aggregation.  When there
+    are at most ``MAX_INLINE_LABELS`` of them they are numbered on the driver
+    (code-point order of Python strings equals Spark's binary string order) and
+    inlined; otherwise a window numbers them and they are applied by a join.
+    """
     cols = list(cols)
     cells = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("label"))
                                            for c in cols])).alias("x"))
              .select("x.*").where(F.col("label").isNotNull()).distinct())
+    few = cells.limit(MAX_INLINE_LABELS + 1).collect()
+    if len(few) <= MAX_INLINE_LABELS:
+        inline = {c: [] for c in cols}
+        for r in few:
+            inline[r["column"]].append(r["label"])
+        inline = {c: {label: i for i, label in enumerate(sorted(labels))} for c, labels in inline.items()}
+        rows = [(c, label, code) for c, m in inline.items() for label, code in m.items()]
+        codes = df.sparkSession.createDataFrame(rows, "column string, label string, code int")
+        return LabelCodes(codes, {c: len(m) for c, m in inline.items()}, inline)
     w = Window.partitionBy("column").orderBy("label")
-    codes = cells.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
-    sizes = {r["column"]: r["n"] for r in cells.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    missing = {c: int(sizes.get(c, 0)) for c in cols}
-    inline = None
-    if sum(missing.values()) <= MAX_INLINE_LABELS:
-        inline = {c: {} for c in cols}
-        for r in codes.collect():
-            inline[r["column"]][r["label"]] = r["code"]
-    else:
-        codes = codes.cache()
-    return LabelCodes(codes, missing, inline)
+    codes = cells.withColumn("code", (F.row_number().over(w) - 1).cast("int")).cache()
+    sizes = {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return LabelCodes(codes, {c: int(sizes.get(c, 0)) for c in cols}, None)
 
 
 def apply_label_codes(df: DataFrame, fitted: LabelCodes) -> DataFrame:

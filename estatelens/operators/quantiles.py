@@ -11,9 +11,11 @@ passes, neither of which holds a whole group in one task:
 2. Every value is tagged ``below`` / ``above`` the bracket or kept as itself,
    and counted per ``(group, tag, value)``.  Repeated values collapse map-side.
    Only the distinct values inside the bracket - a small slice of each group -
-   are ranked with a window.
+   are ranked with a window.  Groups small enough that the sketch's error bound
+   gives no guarantee are ranked whole; their size is bounded by a constant.
 
-If a bracket misses the target ranks (it should not, given the sketch's error
+Both passes are one Spark query: the repeated sub-plans are planned once and
+their exchanges reused.  If a bracket misses the target ranks (it should not, given the sketch's error
 bound), that group is recomputed over its full distinct values, so the result
 is exact in every case.
 """
@@ -29,6 +31,9 @@ from pyspark.sql import functions as F
 BRACKET_ACCURACY = 10_000
 # Half-width of the bracket in quantile units (three times the sketch error).
 BRACKET_MARGIN = 3.0 / BRACKET_ACCURACY
+# Groups with at most this many values are ranked whole: the sketch's error bound
+# only guarantees a bracket around the wanted ranks for larger groups.
+SMALL_GROUP = 4 * BRACKET_ACCURACY
 
 
 def _on_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
@@ -61,6 +66,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     ``p = q * (n - 1)``; for ``q = 0.5`` that is the middle value or the mean of
     the two middle values.  NaN counts as missing.  Groups with no value get
     null quantiles.  Returns the keys, ``count_name`` and one column per quantile.
+
+    The result (one row per group) is computed and cached before it is
+    returned, because it is checked for groups whose bracket missed.
     """
     names = list(names or [f"q{i}" for i in range(len(qs))])
     user_keys = list(keys)
@@ -69,70 +77,92 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     values_all = df.select(*[F.col(k) for k in user_keys], *([] if user_keys else [F.lit(0).alias("_all")]),
                            F.when(~F.isnan(v), v).alias("value"))
     data = values_all.where(F.col("value").isNotNull())
+    gk = keys + ["qi"]
 
-    # Pass 1: count and sketch per group; brackets around each wanted quantile.
+    # Pass 1: count and sketch per group.  Small groups are ranked whole (no bracket).
     probes: list[float] = []
     for q in qs:
         probes += [max(0.0, q - BRACKET_MARGIN), min(1.0, q + BRACKET_MARGIN)]
     stats = values_all.groupBy(*keys).agg(
         F.count("value").alias("n"),
-        F.percentile_approx("value", probes, BRACKET_ACCURACY).alias("_probe"))
+        F.percentile_approx("value", probes, BRACKET_ACCURACY).alias("_probe")).cache()
+    big = F.col("n") > SMALL_GROUP
     qrows = []
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("n") - 1)
         qrows.append(F.struct(F.lit(i).alias("qi"), F.floor(pos).cast("long").alias("lo_rank"),
                               F.ceil(pos).cast("long").alias("hi_rank"), (pos - F.floor(pos)).alias("frac"),
-                              F.col("_probe")[2 * i].alias("lo"), F.col("_probe")[2 * i + 1].alias("hi")))
+                              F.when(big, F.col("_probe")[2 * i]).alias("lo"),
+                              F.when(big, F.col("_probe")[2 * i + 1]).alias("hi")))
     targets = (stats.where(F.col("n") > 0).select(*keys, F.explode(F.array(*qrows)).alias("t"))
                .select(*keys, "t.*"))
-    gk = keys + ["qi"]
 
-    # Pass 2: count each group's values below its bracket, and each distinct value inside it.
+    # Pass 2: per group, the number of values below its bracket and the count of each value inside it.
     tagged = data.alias("d").join(targets.alias("g"), on=_on_keys("d", "g", keys), how="inner")
-    inside = (F.col("d.value") >= F.col("g.lo")) & (F.col("d.value") <= F.col("g.hi"))
-    below = F.col("d.value") < F.col("g.lo")
+    lo, hi, x = F.col("g.lo"), F.col("g.hi"), F.col("d.value")
+    inside = (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
+    below = lo.isNotNull() & (x < lo)
     counted = (tagged.where(below | inside)
-               .select(*[F.col(f"g.{k}").alias(k) for k in gk], F.when(inside, F.col("d.value")).alias("value"))
+               .select(*[F.col(f"g.{k}").alias(k) for k in gk], F.when(inside, x).alias("value"))
                .groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("c"))).cache()
-    sums = counted.groupBy(*gk).agg(F.sum(F.when(F.col("value").isNull(), F.col("c"))).alias("below"),
-                                    F.sum(F.when(F.col("value").isNotNull(), F.col("c"))).alias("within"))
-    checked = (targets.alias("t").join(sums.alias("s"), on=_on_keys("t", "s", gk), how="left")
-               .select("t.*", F.coalesce("s.below", F.lit(0)).alias("below"),
-                       F.coalesce("s.within", F.lit(0)).alias("within"))
-               .withColumn("ok", (F.col("below") <= F.col("lo_rank"))
-                           & (F.col("below") + F.col("within") > F.col("hi_rank")))).cache()
-
-    def wanted(t: DataFrame, offset: Column) -> DataFrame:
-        return t.select(*gk, offset.alias("offset"), F.explode(F.array(
-            F.struct(F.lit(0).alias("which"), F.col("lo_rank").alias("rank")),
-            F.struct(F.lit(1).alias("which"), F.col("hi_rank").alias("rank")))).alias("r")
-        ).select(*gk, "offset", "r.which", "r.rank")
-
-    good = checked.where("ok")
-    picked = _value_at_ranks(counted.where(F.col("value").isNotNull()).select(*gk, "value", "c"),
-                             wanted(good, F.col("below")), gk)
-
-    # Exact fallback for a group whose bracket missed its ranks: all of its distinct values.
-    missed = checked.where(~F.col("ok")).select(*gk, "lo_rank", "hi_rank")
-    full = (data.alias("d").join(missed.alias("m"), on=_on_keys("d", "m", keys), how="inner")
-            .select(*[F.col(f"m.{k}").alias(k) for k in gk], F.col("d.value"))
-            .groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("c")))
-    fallback = _value_at_ranks(full, wanted(missed, F.lit(0).cast("long")), gk)
-
-    values = picked.unionByName(fallback)
+    offsets = counted.groupBy(*gk).agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("c"))),
+                                                  F.lit(0)).alias("offset"))
+    wanted = (targets.alias("t").join(offsets.alias("o"), on=_on_keys("t", "o", gk), how="left")
+              .select(*[F.col(f"t.{k}").alias(k) for k in gk], F.coalesce("o.offset", F.lit(0)).alias("offset"),
+                      "t.frac", F.explode(F.array(
+                          F.struct(F.lit(0).alias("which"), F.col("t.lo_rank").alias("rank")),
+                          F.struct(F.lit(1).alias("which"), F.col("t.hi_rank").alias("rank")))).alias("r"))
+              .select(*gk, "offset", "frac", "r.which", "r.rank"))
+    values = _value_at_ranks(counted.where(F.col("value").isNotNull()), wanted, gk)
+    out = _assemble(stats, wanted, values, keys, user_keys, names, count_name).cache()
+
+    # A group whose bracket missed its ranks has a null quantile; rank all of its values instead.
+    missing_q = F.lit(False)
+    for nm in names:
+        missing_q = missing_q | F.col(nm).isNull()
+    missed = out.where((F.col(count_name) > 0) & missing_q)
+    if missed.isEmpty():
+        counted.unpersist()
+        return out
+    redo_keys = missed.select(*[F.col(k) for k in user_keys], *([] if user_keys else [F.lit(0).alias("_all")]))
+    redo = data.alias("d").join(redo_keys.alias("m"), on=_on_keys("d", "m", keys), how="left_semi")
+    full_targets = targets.alias("t").join(redo_keys.alias("m"), on=_on_keys("t", "m", keys), how="left_semi")
+    full_counts = redo.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c")).alias("a").join(
+        full_targets.select(*keys, "qi").alias("b"), on=_on_keys("a", "b", keys), how="inner").select(
+        *[F.col(f"a.{k}").alias(k) for k in keys], "b.qi", "a.value", "a.c")
+    full_wanted = full_targets.select(*gk, F.lit(0).cast("long").alias("offset"), "frac", F.explode(F.array(
+        F.struct(F.lit(0).alias("which"), F.col("lo_rank").alias("rank")),
+        F.struct(F.lit(1).alias("which"), F.col("hi_rank").alias("rank")))).alias("r")).select(
+        *gk, "offset", "frac", "r.which", "r.rank")
+    fixed = _assemble(stats, full_wanted, _value_at_ranks(full_counts, full_wanted, gk),
+                      keys, user_keys, names, count_name)
+    kept = out.alias("o").join(missed.alias("m"), on=_on_keys("o", "m", user_keys), how="left_anti") \
+        if user_keys else out.limit(0)
+    fixed = fixed.alias("f").join(missed.alias("m"), on=_on_keys("f", "m", user_keys), how="left_semi") \
+        if user_keys else fixed
+    result = kept.unionByName(fixed).cache()
+    result.count()
+    out.unpersist()
+    return result
+
+
+def _assemble(stats: DataFrame, wanted: DataFrame, values: DataFrame, keys: list[str], user_keys: list[str],
+              names: list[str], count_name: str) -> DataFrame:
+    """Interpolate each quantile from its two rank values and lay them out one column each."""
+    gk = keys + ["qi"]
+    frac = wanted.select(*gk, "frac").distinct()
     lo_v = values.where("which = 0").select(*gk, F.col("value").alias("lo_v"))
     hi_v = values.where("which = 1").select(*gk, F.col("value").alias("hi_v"))
-    qv = (checked.select(*gk, "frac").alias("c")
+    qv = (frac.alias("c")
           .join(lo_v.alias("l"), on=_on_keys("c", "l", gk), how="inner")
           .join(hi_v.alias("h"), on=_on_keys("c", "h", gk), how="inner")
           .select(*[F.col(f"c.{k}").alias(k) for k in gk],
                   (F.col("l.lo_v") + F.col("c.frac") * (F.col("h.hi_v") - F.col("l.lo_v"))).alias("qv")))
     wide = qv.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(nm)
                                    for i, nm in enumerate(names)])
-    out = (stats.alias("s").join(wide.alias("w"), on=_on_keys("s", "w", keys), how="left")
-           .select(*[F.col(f"s.{k}").alias(k) for k in user_keys], F.col("s.n").alias(count_name),
-                   *[F.col(f"w.{nm}") for nm in names]))
-    return out
+    return (stats.alias("s").join(wide.alias("w"), on=_on_keys("s", "w", keys), how="left")
+            .select(*[F.col(f"s.{k}").alias(k) for k in user_keys], F.col("s.n").alias(count_name),
+                    *[F.col(f"w.{nm}") for nm in names]))
 
 
 def median_by_group(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",

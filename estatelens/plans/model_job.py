@@ -51,8 +51,13 @@ class ModelRun:
 
 
 def prepare_rows(raw: DataFrame) -> DataFrame:
-    """Typed model rows (unreadable numbers stop the job)."""
-    return type_training_rows(raw, strict=True)
+    """Typed model rows (unreadable numbers stop the job), kept for the job's several passes.
+
+    Codes, medians, scaling and the fit each read these rows once; persisting
+    them (memory, spilling to disk) parses the feed once instead of five times.
+    Lost blocks are recomputed from the feed.
+    """
+    return type_training_rows(raw, strict=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_preparation(typed: DataFrame) -> tuple[feat.LabelCodes, dict[str, float]]:
