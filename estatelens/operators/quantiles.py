@@ -177,10 +177,13 @@ def approx_quantiles_by_group(df: DataFrame, keys: Sequence[str], value: str, qs
     """Approximate quantiles per group with rank error at most ``1/accuracy`` of the group size.
 
     Each returned value is one of the group's values.  The sketch is merged
-    map-side, so memory per group is bounded whatever the group's size.
+    map-side, so memory per group is bounded whatever the group's size.  NaN
+    counts as missing.
     """
-    agg = df.groupBy(*keys).agg(F.count(value).alias(count_name),
-                                F.percentile_approx(value, list(qs), accuracy).alias("_q"))
+    v = F.col(value).cast("double")
+    clean = F.when(~F.isnan(v), v)
+    agg = df.groupBy(*keys).agg(F.count(clean).alias(count_name),
+                                F.percentile_approx(clean, list(qs), accuracy).alias("_q"))
     return agg.select(*keys, count_name, *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
