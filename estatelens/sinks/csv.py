@@ -42,7 +42,8 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | str |
     """Read CSV written by this module back by header; ``schema`` types the columns.
 
     Only files ending in ``.csv`` are read, so markers and other files beside
-    them are ignored.
+    them are ignored.  An empty text field reads back as null, the same as a
+    null field: the format has one spelling for both once read.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("pathGlobFilter", "*.csv")
     if schema is not None:

@@ -11,9 +11,17 @@ from pyspark.sql import SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
+    """The path's file system and Hadoop path.
+
+    A checksummed file system (the local one) is unwrapped to its raw form, so
+    moving a file does not drag a hidden ``.crc`` sidecar into a shared folder.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    filesystem = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(filesystem):
+        filesystem = filesystem.getRawFileSystem()
+    return filesystem, hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
