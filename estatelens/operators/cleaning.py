@@ -76,18 +76,19 @@ def unparsable_price_rows(raw: DataFrame) -> DataFrame:
             .select("src_file", "received_at", "id", F.col("price").alias("price_text")))
 
 
-def missing_to_null(c: str, tokens=MISSING_TOKENS) -> Column:
+def missing_to_null(c: str | Column, tokens=MISSING_TOKENS) -> Column:
     """The field, or null where it is missing by the token rule."""
-    return F.when(~is_missing_token(c, tokens), F.col(c))
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(~is_missing_token(c, tokens), c)
 
 
 # How the model feed reads each numeric column once missing tokens are null.
 _MONEY_FIELDS = ("price", "sqft_living", "sqft_lot")
 
 
-def training_field(name: str, strict: bool = True, tokens=MISSING_TOKENS) -> Column:
-    """The model feed's typing rule for one field."""
-    c = missing_to_null(name, tokens)
+def training_field(name: str, strict: bool = True, tokens=MISSING_TOKENS, text: Column | None = None) -> Column:
+    """The model feed's typing rule for one field (of column ``name``, or of ``text``)."""
+    c = missing_to_null(F.col(name) if text is None else text, tokens)
     t = SALE_TYPES[name]
     if name in ("date",) or t.typeName() == "string":
         return c.alias(name)

@@ -23,22 +23,29 @@ from estatelens.operators.cleaning import (
 from estatelens.schema import MISSING_TOKENS, SALE_FIELDS, TEXT_FIELDS
 
 
-def field_profile(df: DataFrame, fields: Sequence[str], is_missing: Callable[[str], Column],
-                  is_unreadable: Callable[[str], Column], rows_name: str = "lines") -> DataFrame:
+def field_profile(df: DataFrame, fields: Sequence[str], is_missing: Callable[[str, Column], Column],
+                  is_unreadable: Callable[[str, Column], Column], rows_name: str = "lines") -> DataFrame:
     """Per field: row count, missing rows, unreadable rows and distinct present texts.
 
-    ``is_missing(field)`` and ``is_unreadable(field)`` are boolean expressions of
-    one field's text; both depend on the text alone, which lets repeated texts
-    collapse before the per-field summary.
+    ``is_missing(field, text)`` and ``is_unreadable(field, text)`` are boolean
+    expressions of one field's text.  They depend on the text alone, so they
+    are evaluated once per distinct ``(field, text)`` after repeated texts have
+    collapsed in a partial aggregation, not once per cell.
     """
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("text"),
-                 is_missing(f).alias("missing"), is_unreadable(f).alias("unreadable"))
-        for f in fields
-    ])).alias("cell")
-    per_text = (df.select(cells).select("cell.*")
-                .groupBy("field", "text", "missing", "unreadable").agg(F.count(F.lit(1)).alias("n")))
-    summary = per_text.groupBy("field").agg(
+    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in fields]))
+    per_text = (df.select(cells.alias("cell")).select("cell.*")
+                .groupBy("field", "text").agg(F.count(F.lit(1)).alias("n")))
+
+    def by_field(rule: Callable[[str, Column], Column]) -> Column:
+        expr = None
+        for f in fields:
+            cond, value = F.col("field") == f, rule(f, F.col("text"))
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        return expr
+
+    flagged = per_text.select("field", "n", by_field(is_missing).alias("missing"),
+                              by_field(is_unreadable).alias("unreadable"))
+    summary = flagged.groupBy("field").agg(
         F.sum("n").alias(rows_name),
         F.sum(F.when(F.col("missing"), F.col("n")).otherwise(0)).alias("missing"),
         F.sum(F.when(F.col("unreadable"), F.col("n")).otherwise(0)).alias("unreadable"),
@@ -53,13 +60,13 @@ def sale_feed_profile(raw: DataFrame) -> DataFrame:
     missing: null or empty text.  unreadable: present text whose typed value is
     null (never for the four text fields).  distinct_values: distinct present texts.
     """
-    def missing(f: str) -> Column:
-        return F.col(f).isNull() | (F.col(f) == "")
+    def missing(f: str, text: Column) -> Column:
+        return text.isNull() | (text == "")
 
-    def unreadable(f: str) -> Column:
+    def unreadable(f: str, text: Column) -> Column:
         if f in TEXT_FIELDS:
             return F.lit(False)
-        return ~missing(f) & typed_field(f).isNull()
+        return ~missing(f, text) & typed_field(f, text).isNull()
 
     return field_profile(data_lines(raw), SALE_FIELDS, missing, unreadable, "lines")
 
@@ -70,13 +77,13 @@ def model_feed_profile(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -
     missing: null or a missing-value token.  unreadable: present text that the
     model job cannot read as its column's number (the job would stop on it).
     """
-    def missing(f: str) -> Column:
-        return F.col(f).isNull() | F.col(f).isin(list(tokens))
+    def missing(f: str, text: Column) -> Column:
+        return text.isNull() | text.isin(list(tokens))
 
-    def unreadable(f: str) -> Column:
+    def unreadable(f: str, text: Column) -> Column:
         if f == "date" or f in TEXT_FIELDS:
             return F.lit(False)
-        return ~missing(f) & training_field(f, strict=False, tokens=tokens).isNull()
+        return ~missing(f, text) & training_field(f, strict=False, tokens=tokens, text=text).isNull()
 
     return field_profile(raw, SALE_FIELDS, missing, unreadable, "rows")
 
@@ -127,3 +134,24 @@ SELECT src_file, min(received_at) AS received_at,
     AS late_lines
 FROM house_sales_raw GROUP BY src_file
 """
+
+
+def _model_profile_sql() -> str:
+    from estatelens.operators.cleaning import TRAINING_ROWS_SQL
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    parts = []
+    for f in SALE_FIELDS:
+        absent = f"(raw_{f} IS NULL OR raw_{f} IN ({tokens}))"
+        unreadable = "0" if f == "date" or f in TEXT_FIELDS else \
+            f"count(*) FILTER (WHERE NOT {absent} AND {f} IS NULL)"
+        parts.append(f"""SELECT '{f}' AS field, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {absent}) AS BIGINT) AS missing,
+       CAST({unreadable} AS BIGINT) AS unreadable,
+       CAST(count(DISTINCT CASE WHEN NOT {absent} THEN raw_{f} END) AS BIGINT) AS distinct_values
+FROM typed""")
+    typed = TRAINING_ROWS_SQL.replace("SELECT\n", "SELECT\n" + "".join(f"  {f} AS raw_{f},\n" for f in SALE_FIELDS), 1)
+    return f"WITH typed AS ({typed})\n" + "\nUNION ALL\n".join(parts)
+
+
+# Model-feed profile in DuckDB SQL over a view named house_training_raw.
+MODEL_FEED_PROFILE_SQL = _model_profile_sql()

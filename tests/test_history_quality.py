@@ -9,6 +9,7 @@ from tests.conftest import assert_matches_sql
 
 QUERIES = [
     (catalog.sale_feed_profile, quality.SALE_FEED_PROFILE_SQL),
+    (catalog.model_feed_profile, quality.MODEL_FEED_PROFILE_SQL),
     (catalog.feed_file_audit, quality.FEED_FILE_AUDIT_SQL),
     (catalog.dedupe_sale_lines, history.DEDUPE_SALE_LINES_SQL),
     (catalog.price_stats_by_zipcode_distinct, history.PRICE_STATS_BY_ZIPCODE_DISTINCT_SQL),
