@@ -296,3 +296,39 @@ FEATURE_MATRIX_SQL = _MODEL_SQL["feature_matrix"]
 SPLIT_TRAIN_TEST_SQL = _MODEL_SQL["split_train_test"]
 SPLIT_TRAIN_TEST_EXACT_SQL = _MODEL_SQL["split_train_test_exact"]
 SCALE_FEATURES_SQL = _MODEL_SQL["scale_features"]
+
+
+# --- one-call forms of the fit-and-apply steps ------------------------------------
+
+def label_encode(df: DataFrame, cols: Sequence[str] = LABEL_FIELDS,
+                 fitted: LabelCodes | None = None) -> tuple[DataFrame, LabelCodes]:
+    """Code the label columns, fitting the codes on ``df`` unless ``fitted`` is given."""
+    fitted = fitted or fit_label_codes(df, cols)
+    return apply_label_codes(df, fitted), fitted
+
+
+def impute_median(df: DataFrame, cols: Sequence[str] = MODEL_COLUMNS,
+                  medians: Mapping[str, float] | None = None) -> tuple[DataFrame, dict[str, float]]:
+    """Fill gaps in ``cols`` with their exact medians (computed on ``df`` unless given)."""
+    fills = dict(medians) if medians is not None else medians_dict(column_medians(df, cols), require=True)
+    return impute(df, {c: fills[c] for c in cols}), fills
+
+
+def train_test_split(df: DataFrame, key: str = "id", test_size: float = 0.2, seed: int = 42,
+                     exact: bool = False) -> DataFrame:
+    """``df`` with a boolean ``is_test`` from the seeded hash split of ``key``.
+
+    ``exact=True`` makes the test set exactly ``ceil(test_size * n)`` of the ``n``
+    distinct keys; otherwise each key's side depends on the key alone.
+    """
+    if exact:
+        return df.withColumn("is_test", is_test_row_exact(exact_split_cutoff(df, key, seed, test_size), key, seed))
+    return df.withColumn("is_test", is_test_row(key, seed, test_size))
+
+
+def standard_scale(df: DataFrame, cols: Sequence[str] = FEATURES, stats: Scaling | None = None,
+                   train_filter: Column | None = None) -> tuple[DataFrame, Scaling]:
+    """Standardise ``cols`` with ``stats``, or with statistics of the rows matching ``train_filter``."""
+    if stats is None:
+        stats = fit_scaling(df if train_filter is None else df.where(train_filter), cols)
+    return apply_scaling(df, stats), stats

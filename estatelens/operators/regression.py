@@ -83,3 +83,13 @@ def regression_metrics(df: DataFrame, label: str = LABEL, prediction: str = "pre
           .when(F.col("vy") == 0, F.when(F.col("mse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - F.col("mse") / F.col("vy")))
     return agg.select(F.when(F.col("n") >= 2, F.col("mse")).alias("mse"), r2.alias("r2"))
+
+
+def mean_squared_error(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
+    """One row ``mse``: the mean squared residual (null for fewer than two rows)."""
+    return regression_metrics(df, label, prediction).select("mse")
+
+
+def r2_score(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
+    """One row ``r2``: 1 - SSres / SStot, with the equal-labels and small-set rules of the metrics."""
+    return regression_metrics(df, label, prediction).select("r2")

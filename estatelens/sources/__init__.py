@@ -1,6 +1,7 @@
 """Readers for the raw feeds and the checks that guard them."""
 
 from estatelens.sources.feeds import (
+    name_columns,
     read_sale_feed,
     read_table,
     read_training_feed,
@@ -20,6 +21,7 @@ __all__ = [
     "EmptySourceError",
     "MissingColumnError",
     "MissingSourceError",
+    "name_columns",
     "read_sale_feed",
     "read_table",
     "read_training_feed",

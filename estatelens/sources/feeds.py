@@ -83,3 +83,11 @@ def scan_csv_header(spark: SparkSession, path: str, names: Iterable[str] = SALE_
         F.when(~F.col(f"`{by_trimmed[n]}`").isin(tokens), F.col(f"`{by_trimmed[n]}`")).alias(n)
         for n in names
     ])
+
+
+def name_columns(df: DataFrame, names: Iterable[str] = SALE_FIELDS) -> DataFrame:
+    """Give positional columns (``_c0``, ``_c1``, ...) their names; the count must match."""
+    names = list(names)
+    if len(df.columns) != len(names):
+        raise ValueError(f"expected {len(names)} columns, found {len(df.columns)}")
+    return df.toDF(*names)

@@ -155,3 +155,22 @@ def test_scoring_sale_lines(spark, small_dir):
     assert scored.columns == ["id", "date", "price", "prediction"]
     assert scored.count() == catalog.load_sale_feed(spark, small_dir).count()
     assert scored.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_one_call_forms(spark):
+    from estatelens.operators.features import impute_median, label_encode, standard_scale, train_test_split
+    from estatelens.operators.regression import mean_squared_error, r2_score
+    from estatelens.sources import name_columns
+    df = name_columns(spark.createDataFrame([("b", 1.0), ("a", None), ("b", 3.0)], "_c0 string, _c1 double"),
+                      ["waterfront", "x"])
+    coded, _ = label_encode(df, ["waterfront"])
+    filled, fills = impute_median(coded, ["x"])
+    assert fills == {"x": 2.0} and [r.x for r in filled.collect()] == [1.0, 2.0, 3.0]
+    scaled, stats = standard_scale(filled, ["x"])
+    assert stats.means == {"x": 2.0}
+    ids = train_test_split(spark.range(1, 101), "id", 0.2, 42, exact=True)
+    assert ids.where("is_test").count() == 20
+    pairs = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 4.0)], "price double, prediction double")
+    assert math.isclose(mean_squared_error(pairs).first().mse, 1 / 3) and r2_score(pairs).first().r2 == 0.5
+    with pytest.raises(ValueError):
+        name_columns(df, ["only_one"])
