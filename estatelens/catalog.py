@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import sinks
-from estatelens.operators import cleaning, features, history, quality, quantiles, ranking, reports
+from estatelens.operators import cleaning, features, history, market, quality, quantiles, ranking, reports
 from estatelens.plans import merge_job, model_job, reports_job
 from estatelens.schema import LABEL_FIELDS, MODEL_COLUMNS, REPORT_FILES
 from estatelens.session import work_folder
@@ -323,3 +323,15 @@ def incremental_sales_merge(spark: SparkSession, data_dir: str, table: str | Non
     if windows:
         merge_job.merge_sale_files(spark, keyed.where(F.col("_window") == windows[0]).drop("_window"), table)
     return merge_job.current_sales(spark, table)
+
+
+# --- further market measures -------------------------------------------------
+
+def price_per_sqft_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per square foot of living area per zipcode."""
+    return market.price_per_sqft_by_zipcode(_lines(spark, data_dir))
+
+
+def repeat_sale_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean yearly price change between consecutive sales of the same house, per zipcode."""
+    return market.repeat_sale_appreciation(_lines(spark, data_dir))

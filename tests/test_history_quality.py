@@ -3,7 +3,7 @@
 import datetime as dt
 
 from estatelens import catalog
-from estatelens.operators import cleaning, history, quality, ranking
+from estatelens.operators import cleaning, history, market, quality, ranking
 from estatelens.schema import RAW_SALE_SCHEMA
 from tests.conftest import assert_matches_sql
 
@@ -19,6 +19,8 @@ QUERIES = [
     (catalog.monthly_sales_by_zipcode, history.MONTHLY_SALES_BY_ZIPCODE_SQL),
     (catalog.top_zipcodes_by_avg_price, ranking.TOP_ZIPCODES_BY_AVG_PRICE_SQL),
     (catalog.top_priced_sales, ranking.TOP_PRICED_SALES_SQL),
+    (catalog.price_per_sqft_by_zipcode, market.PRICE_PER_SQFT_BY_ZIPCODE_SQL),
+    (catalog.repeat_sale_appreciation, market.REPEAT_SALE_APPRECIATION_SQL),
 ]
 
 
@@ -69,3 +71,16 @@ def test_profile_counts(spark):
             prof["price"].distinct_values) == (3, 1, 1, 2)
     assert (prof["id"].unreadable, prof["id"].distinct_values) == (1, 2)
     assert (prof["date"].unreadable, prof["zipcode"].unreadable) == (1, 0)
+
+
+def test_repeat_sale_pairs(spark):
+    t = dt.datetime(2024, 1, 1)
+    raw = spark.createDataFrame([
+        sale("1", "20210101T000000", "100", t),
+        sale("1", "20220101T000000", "110", t),
+        sale("1", "20220101T000000", "unknown", t),   # same delivery: the readable price wins
+        sale("2", "20210601T000000", "0", t),          # a zero price is no sale to compare with
+        sale("2", "20220601T000000", "50", t),
+    ], RAW_SALE_SCHEMA)
+    r = market.repeat_sale_appreciation(cleaning.type_sale_lines(raw)).first()
+    assert r.pairs == 1 and abs(r.annual_change - ((110 / 100) ** (365.25 / 365) - 1)) < 1e-12
