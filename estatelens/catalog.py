@@ -162,7 +162,7 @@ def top_priced_sales(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
 # --- the model ---------------------------------------------------------------
 
 def _typed_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.type_training_rows(read_training_feed(spark, data_dir), strict=True)
+    return model_job.spread(cleaning.type_training_rows(read_training_feed(spark, data_dir), strict=True))
 
 
 def _prepared(spark: SparkSession, data_dir: str):

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 BRACKET_ACCURACY = 10_000
 # Half-width of the bracket in quantile units (three times the sketch error).
 BRACKET_MARGIN = 3.0 / BRACKET_ACCURACY
+# Largest bracket table (groups times quantiles) that is broadcast to the tasks.
+MAX_BROADCAST_TARGETS = 200_000
 # Groups with at most this many values are ranked whole: the sketch's error bound
 # only guarantees a bracket around the wanted ranks for larger groups.
 SMALL_GROUP = 4 * BRACKET_ACCURACY
@@ -96,6 +98,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
                               F.when(big, F.col("_probe")[2 * i + 1]).alias("hi")))
     targets = (stats.where(F.col("n") > 0).select(*keys, F.explode(F.array(*qrows)).alias("t"))
                .select(*keys, "t.*"))
+    # The bracket table has one row per group and quantile.  When its size is known to be
+    # small it is broadcast, so the data is never shuffled by group key (a hot group would
+    # otherwise land in one task); past the limit a shuffle join with skew handling is used.
+    if stats.count() * len(qs) <= MAX_BROADCAST_TARGETS:
+        targets = F.broadcast(targets)
 
     # Pass 2: per group, the number of values below its bracket and the count of each value inside it.
     tagged = data.alias("d").join(targets.alias("g"), on=_on_keys("d", "g", keys), how="inner")

@@ -1,9 +1,8 @@
 """Ordinary least squares, prediction and test metrics.
 
 The fit needs only the means and the covariance matrix of the features and
-the label over the training rows: one aggregation of ``covar_pop`` terms whose
-state is quadratic in the number of features and independent of the number of
-rows.  Spark merges it map-side; the driver then solves a tiny linear system.
+the label over the training rows: aggregations whose state is quadratic in
+the number of features and independent of the number of rows.  Spark merges it map-side; the driver then solves a tiny linear system.
 The pseudo-inverse gives the minimum-norm solution when features are
 collinear or constant, so predictions stay defined in that case too.
 """
@@ -42,21 +41,30 @@ class LinearModel:
 
 
 def fit_linear_regression(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> LinearModel:
-    """Least-squares fit with an intercept and no penalty."""
+    """Least-squares fit with an intercept and no penalty.
+
+    Two aggregations over the training rows: the means, then the sums of
+    products of mean-centred values (the two-pass form keeps the covariance
+    accurate when values are large, such as prices).  Both are plain ``sum``
+    aggregates merged map-side; the result is a (k+1) x (k+1) matrix.
+    """
     cols = list(features) + [label]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
+    means_row = train.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    n = means_row["n"]
+    if not n:
+        raise ValueError("no training rows to fit")
+    means = np.array([means_row[f"m{i}"] for i in range(len(cols))], dtype=float)
+    centred = [F.col(c) - F.lit(float(means[i])) for i, c in enumerate(cols)]
+    aggs = []
     for i in range(len(cols)):
         for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}"))
+            aggs.append(F.sum(centred[i] * centred[j]).alias(f"c{i}_{j}"))
     row = train.agg(*aggs).first()
-    if not row["n"]:
-        raise ValueError("no training rows to fit")
     k = len(cols)
     cov = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    means = np.array([row[f"m{i}"] for i in range(k)], dtype=float)
+            cov[i, j] = cov[j, i] = (row[f"c{i}_{j}"] or 0.0) / n
     p = len(features)
     sxx, sxy = cov[:p, :p], cov[:p, p]
     beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy
