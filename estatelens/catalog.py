@@ -162,7 +162,8 @@ def top_priced_sales(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
 # --- the model ---------------------------------------------------------------
 
 def _typed_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_job.spread(cleaning.type_training_rows(read_training_feed(spark, data_dir), strict=True))
+    """Typed model rows, spread and kept for the several passes of the model steps."""
+    return model_job.prepare_rows(read_training_feed(spark, data_dir))
 
 
 def _prepared(spark: SparkSession, data_dir: str):
@@ -173,7 +174,7 @@ def _prepared(spark: SparkSession, data_dir: str):
 
 def load_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed model-feed rows; an unreadable number stops the job."""
-    return _typed_training(spark, data_dir)
+    return cleaning.type_training_rows(model_job.spread(read_training_feed(spark, data_dir)), strict=True)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:

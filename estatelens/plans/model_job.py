@@ -57,14 +57,16 @@ def prepare_rows(raw: DataFrame) -> DataFrame:
     them (memory, spilling to disk) parses the feed once instead of five times.
     Lost blocks are recomputed from the feed.
     """
-    return spread(type_training_rows(raw, strict=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    return type_training_rows(spread(raw), strict=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when its scan yields fewer partitions.
 
     A feed delivered as one or two large files is otherwise parsed and reused by
-    one or two tasks.  On input that already has enough splits this is a no-op.
+    one or two tasks.  Apply it to the raw rows, before the parsing projection,
+    so the parsing runs after the exchange.  On input that already has enough
+    splits this is a no-op.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
