@@ -9,13 +9,18 @@ same table.
 
 Layout under the table folder::
 
-    snapshots/v=<n>/   the table after merge n (Parquet)
-    ledger/v=<n>/      the files merged by merge n: src_file, received_at
-    _commits/<n>       written last; a merge without it never happened
-
-A merge reads the latest committed snapshot, skips files already in the
-ledger, and commits snapshot and ledger together, so a job stopped half-way
-resumes with the first file not yet merged.
+    data/sale_month=<yyyy-MM-01>/   current sales, partitioned by month of sale
+    ledger/v=<n>/                   files merged by merge n: src_file, received_at
+    _commits/<n>                    written last; marks merge n as complete
+    _staging/<n>/                   merge n's rewritten months, before they replace data/
+
+A merge only rewrites the months its new lines fall in: the affected months
+are read (partition pruning), combined with the new lines, written to
+staging, and swapped into ``data/`` with Spark's dynamic partition overwrite.
+Its cost grows with the new lines and the months they touch, not with the
+whole table.  The ledger is committed after the data; a merge stopped in
+between is simply merged again on restart, which is harmless because the
+merge rule is idempotent.
 """
 
 from __future__ import annotations
@@ -23,10 +28,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.functions import month_start
 from estatelens.sinks import fs
 
 SALE_COLUMNS = "id bigint, date date, price double, received_at timestamp_ntz"
 LEDGER_COLUMNS = "src_file string, received_at timestamp_ntz"
+PARTITION = "sale_month"
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
@@ -34,12 +41,19 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(p.rsplit("/", 1)[-1]) for p in fs.list_files(spark, f"{table}/_commits"))
 
 
+def _data(spark: SparkSession, table: str) -> DataFrame | None:
+    if not fs.exists(spark, f"{table}/data"):
+        return None
+    return (spark.read.schema(f"{SALE_COLUMNS}, {PARTITION} date")
+            .option("basePath", f"{table}/data").parquet(f"{table}/data"))
+
+
 def current_sales(spark: SparkSession, table: str) -> DataFrame:
-    """The table as of its latest committed merge (empty before the first)."""
-    versions = committed_versions(spark, table)
-    if not versions:
+    """The current sales: one row per ``(id, date)`` (empty before the first merge)."""
+    data = _data(spark, table)
+    if data is None:
         return spark.createDataFrame([], SALE_COLUMNS)
-    return spark.read.schema(SALE_COLUMNS).parquet(f"{table}/snapshots/v={versions[-1]}")
+    return data.select("id", "date", "price", "received_at")
 
 
 def merged_files(spark: SparkSession, table: str) -> DataFrame:
@@ -62,22 +76,36 @@ def merge_sale_files(spark: SparkSession, lines: DataFrame, table: str) -> int:
     Lines without id or date are not sales and are left out.
     """
     versions = committed_versions(spark, table)
+    version = (versions[-1] + 1) if versions else 1
     done = merged_files(spark, table).select("src_file")
     new = (lines.where(F.col("id").isNotNull() & F.col("date").isNotNull())
-           .join(done, on="src_file", how="left_anti"))
+           .join(done, on="src_file", how="left_anti")
+           .select("src_file", "id", "date", "price", "received_at")).cache()
     new_files = new.groupBy("src_file").agg(F.min("received_at").alias("received_at")).cache()
-    n_files = new_files.count()
-    if n_files == 0:
+    try:
+        n_files = new_files.count()
+        if n_files == 0:
+            return 0
+        fresh = _winners(new).withColumn(PARTITION, month_start("date"))
+        months = [r[0] for r in fresh.select(PARTITION).distinct().collect()]
+        current = _data(spark, table)
+        if current is not None:
+            touched = current.where(F.col(PARTITION).isin(months))
+            fresh = _winners(touched.select("id", "date", "price", "received_at").unionByName(
+                fresh.select("id", "date", "price", "received_at"))).withColumn(PARTITION, month_start("date"))
+        staging = f"{table}/_staging/{version}"
+        fresh.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        staged = (spark.read.schema(f"{SALE_COLUMNS}, {PARTITION} date")
+                  .option("basePath", staging).parquet(staging))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION).parquet(f"{table}/data"))
+        new_files.write.mode("overwrite").parquet(f"{table}/ledger/v={version}")
+        fs.touch(spark, f"{table}/_commits/{version}")
+        fs.delete(spark, staging)
+        return int(n_files)
+    finally:
         new_files.unpersist()
-        return 0
-    version = (versions[-1] + 1) if versions else 1
-    snapshot = _winners(current_sales(spark, table).unionByName(
-        new.select("id", "date", "price", "received_at")))
-    snapshot.write.mode("overwrite").parquet(f"{table}/snapshots/v={version}")
-    new_files.write.mode("overwrite").parquet(f"{table}/ledger/v={version}")
-    new_files.unpersist()
-    fs.touch(spark, f"{table}/_commits/{version}")
-    return int(n_files)
+        new.unpersist()
 
 
 def _sql() -> str:

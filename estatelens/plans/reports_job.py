@@ -34,10 +34,7 @@ def validate_sale_feed(spark: SparkSession, path: str, fmt: str | None = None) -
     :class:`EmptySourceError` when it has no data lines.  Both counts come from
     one aggregation over the feed.
     """
-    require_source(spark, path)
-    raw = read_feed(spark, path, fmt)
-    if "price" not in raw.columns:
-        raise MissingColumnError(f"no price column in {path}")
+    raw = check_source(spark, path, fmt)
     row = raw.agg(F.count_if(~is_header_line("id")).alias("lines"),
                   F.count(F.when(~is_header_line("id"), to_double_lenient("price"))).alias("priced")).first()
     if not row["lines"]:
@@ -45,20 +42,33 @@ def validate_sale_feed(spark: SparkSession, path: str, fmt: str | None = None) -
     return spark.createDataFrame([(int(row["lines"]), int(row["priced"]))], "lines bigint, priced bigint")
 
 
+def check_source(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Raise on a missing source or one without a price field; return the raw feed (no scan yet)."""
+    require_source(spark, path)
+    raw = read_feed(spark, path, fmt)
+    if "price" not in raw.columns:
+        raise MissingColumnError(f"no price column in {path}")
+    return raw
+
+
 def refresh_reports(spark: SparkSession, source: str, dest: str, fmt: str | None = None,
                     view_scores=None) -> DataFrame:
     """Recompute the four market reports from ``source`` and publish them in ``dest``.
 
     Files: ``price_stats_by_zipcode_final.csv``, ``house_features_analysis_final.csv``,
     ``condition_distribution_final.csv`` and ``waterfront_analysis_final.csv``.
-    The feed is validated first (missing, empty or price-less input stops the
-    job before anything is written), the reports come from one scan and one
-    aggregation, and publishing stages all four before replacing any.
-    Returns ``(report, rows)`` per file.
+    A missing source or price field stops the job before any scan.  The four
+    reports come from one scan and one aggregation, and the emptiness check
+    reads the line count off that aggregation's (cached, small) result, so the
+    feed is read exactly once; an empty feed stops the job before anything is
+    written.  Publishing stages all four before replacing any.  Returns
+    ``(report, rows)`` per file.
     """
-    validate_sale_feed(spark, source, fmt)
-    lines = type_sale_lines(read_feed(spark, source, fmt))
-    reports = all_reports(lines, view_scores)
+    raw = check_source(spark, source, fmt)
+    reports = all_reports(type_sale_lines(raw), view_scores)
+    lines = reports["waterfront_summary"].agg(F.sum("count")).first()[0]
+    if not lines:
+        raise EmptySourceError(f"no data lines in {source}")
     named = {REPORT_FILES[name]: df for name, df in reports.items()}
     return publish_reports(spark, named, dest)
 
