@@ -28,7 +28,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="estatelens-ck-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="estatelens-ck-"))
     yield session
 
 
