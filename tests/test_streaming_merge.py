@@ -105,3 +105,26 @@ def test_merge_equals_corrections_and_is_idempotent(spark, tmp_path, odd_dir):
     versions = merge_job.committed_versions(spark, table)
     assert merge_job.merge_sale_files(spark, lines, table) == 0
     assert merge_job.committed_versions(spark, table) == versions
+
+
+def test_csv_landing_files(spark, tmp_path):
+    # Made-up delivered files: each starts with its header line and is read without a header.
+    inbox = tmp_path / "csv_inbox"
+    inbox.mkdir()
+    header = "id,date,price,bedrooms,bathrooms,sqft_living,sqft_lot,floors,waterfront,view,condition,grade," \
+             "yr_built,zipcode,lat,long\n"
+    body = ['1,20230101T000000," 1,250,000 ",3,2,"2,420",5000,1,No,No View,Good ,7,1990,01478,47.5,-122.2\n',
+            '2,20230102T000000,TBD,3,2,2420,5000,1,No,Average,Good,7,1990,98001,47.5,-122.2\n']
+    for i, line in enumerate(body):
+        f = inbox / f"sales_{i}.csv"
+        f.write_text(header + line)
+        os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    target, quarantine = str(tmp_path / "csv_sales"), str(tmp_path / "csv_quarantine")
+    sales_ingest_stream(sale_feed_stream(spark, str(inbox), fmt="csv", max_files_per_trigger=1),
+                        target, quarantine, str(tmp_path / "ck_csv")).awaitTermination()
+    rows = sorted(read_batched_table(spark, target).collect(), key=lambda r: r.id)
+    assert [(r.id, r.price, r.sqft_living, r.condition, r.zipcode) for r in rows] == [
+        (1, 1250000.0, None, "Good ", "01478"), (2, None, 2420.0, "Good", "98001")]
+    assert rows[0].src_file.endswith("sales_0.csv")
+    assert rows[0].received_at == dt.datetime.fromtimestamp(1_700_000_000, dt.timezone.utc).replace(tzinfo=None)
+    assert [r.price_text for r in read_batched_table(spark, quarantine).collect()] == ["TBD"]
