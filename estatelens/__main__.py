@@ -2,8 +2,9 @@
 
     python -m estatelens refresh-reports SOURCE DEST
     python -m estatelens validate-feed SOURCE
-    python -m estatelens train-model SOURCE METRICS_FILE [--predictions PATH] [--exact-split | --train-only]
-    python -m estatelens score-sales SALES_SOURCE TRAINING_SOURCE OUTPUT
+    python -m estatelens train-model SOURCE METRICS_FILE [--predictions PATH] [--model PATH]
+                                     [--exact-split | --train-only]
+    python -m estatelens score-sales SALES_SOURCE OUTPUT (--model PATH | --training SOURCE)
     python -m estatelens merge-sales SOURCE TABLE
     python -m estatelens stream-reports INBOX DEST CHECKPOINT [--once]
     python -m estatelens stream-ingest INBOX TARGET QUARANTINE CHECKPOINT [--once]
@@ -42,13 +43,16 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("source")
     p.add_argument("metrics_file")
     p.add_argument("--predictions")
+    p.add_argument("--model", help="folder to save the trained model in")
     mode = p.add_mutually_exclusive_group()
     mode.add_argument("--exact-split", action="store_true")
     mode.add_argument("--train-only", action="store_true")
-    p = sub.add_parser("score-sales", help="score every report-feed line with a freshly trained model")
+    p = sub.add_parser("score-sales", help="score every report-feed line with a saved or freshly trained model")
     p.add_argument("sales_source")
-    p.add_argument("training_source")
     p.add_argument("output")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--model", help="folder of a saved model")
+    source.add_argument("--training", help="model feed to train on first")
     p = sub.add_parser("merge-sales", help="merge unmerged feed files into the current-sales table")
     p.add_argument("source")
     p.add_argument("table")
@@ -80,14 +84,17 @@ def main(argv: list[str] | None = None) -> int:
                else model_job.train_price_model(raw, exact=args.exact_split))
         if args.predictions:
             run.predictions.write.mode("overwrite").parquet(args.predictions)
+        if args.model:
+            model_job.save_model(spark, run.model, args.model)
         write_metrics(spark, run.metrics, args.metrics_file)
         run.metrics.show()
     elif args.command == "score-sales":
         from estatelens.operators.cleaning import type_sale_lines
         from estatelens.plans import model_job
         from estatelens.plans.reports_job import read_feed
-        run = model_job.train_price_model(_training(spark, args.training_source))
-        scored = model_job.score_sale_lines(run.model, type_sale_lines(read_feed(spark, args.sales_source)))
+        model = (model_job.load_model(spark, args.model) if args.model
+                 else model_job.train_price_model(_training(spark, args.training)).model)
+        scored = model_job.score_sale_lines(model, type_sale_lines(read_feed(spark, args.sales_source)))
         scored.write.mode("overwrite").parquet(args.output)
     elif args.command == "merge-sales":
         from estatelens.operators.cleaning import type_sale_lines

@@ -13,6 +13,7 @@ driver in a :class:`PriceModel` and applied as literals.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -139,3 +140,44 @@ def score_sale_lines(model: PriceModel, lines: DataFrame) -> DataFrame:
     filled = feat.impute(encoded, {c: model.fills[c] for c in FEATURES})
     scaled = feat.apply_scaling(filled, model.scaling)
     return scaled.select(*keep, model.linear.prediction().alias("prediction"))
+
+
+def save_model(spark, model: PriceModel, path: str) -> str:
+    """Write everything the model learned to the folder ``path`` (replaced as a whole).
+
+    ``path/state`` holds one JSON document (fill values, scaling, coefficients,
+    missing codes); ``path/codes`` holds the label codes as a Parquet table.
+    """
+    state = {
+        "fills": model.fills,
+        "means": model.scaling.means,
+        "scales": model.scaling.scales,
+        "features": list(model.linear.features),
+        "intercept": model.linear.intercept,
+        "coefficients": list(model.linear.coefficients),
+        "missing": model.codes.missing,
+    }
+    model.codes.codes.write.mode("overwrite").parquet(f"{path}/codes")
+    (spark.createDataFrame([(json.dumps(state, sort_keys=True),)], "value string")
+     .coalesce(1).write.mode("overwrite").text(f"{path}/state"))
+    return path
+
+
+def load_model(spark, path: str) -> PriceModel:
+    """Read a model written by :func:`save_model`."""
+    state = json.loads(spark.read.text(f"{path}/state").first()["value"])
+    codes = spark.read.parquet(f"{path}/codes")
+    missing = {c: int(n) for c, n in state["missing"].items()}
+    inline = None
+    if sum(missing.values()) <= feat.MAX_INLINE_LABELS:
+        inline = {c: {} for c in missing}
+        for r in codes.collect():
+            inline[r["column"]][r["label"]] = r["code"]
+    return PriceModel(
+        feat.LabelCodes(codes, missing, inline),
+        {k: float(v) for k, v in state["fills"].items()},
+        feat.Scaling({k: float(v) for k, v in state["means"].items()},
+                     {k: float(v) for k, v in state["scales"].items()}),
+        LinearModel(tuple(state["features"]), float(state["intercept"]),
+                    tuple(float(b) for b in state["coefficients"])),
+    )

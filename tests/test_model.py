@@ -174,3 +174,14 @@ def test_one_call_forms(spark):
     assert math.isclose(mean_squared_error(pairs).first().mse, 1 / 3) and r2_score(pairs).first().r2 == 0.5
     with pytest.raises(ValueError):
         name_columns(df, ["only_one"])
+
+
+def test_saved_model_scores_like_the_trained_one(spark, small_dir, tmp_path):
+    run = model_job.train_price_model(catalog.read_training_feed(spark, small_dir))
+    path = model_job.save_model(spark, run.model, str(tmp_path / "model"))
+    loaded = model_job.load_model(spark, path)
+    assert loaded.fills == run.model.fills and loaded.linear == run.model.linear
+    lines = catalog.load_sale_feed(spark, small_dir)
+    a = sorted(map(tuple, model_job.score_sale_lines(run.model, lines).collect()), key=repr)
+    b = sorted(map(tuple, model_job.score_sale_lines(loaded, lines).collect()), key=repr)
+    assert a == b
