@@ -109,19 +109,24 @@ REPORT_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
-def all_reports(lines: DataFrame, view_scores=None) -> dict[str, DataFrame]:
-    """The four reports from a single scan and a single aggregation.
+REPORT_KEYS = ("zipcode", "bedrooms", "condition", "grade", "waterfront")
+REPORT_KEY_SETS = (("zipcode",), ("bedrooms",), ("condition", "grade"), ("waterfront",))
+# grouping_id of each report's key set: bit i (most significant first, in REPORT_KEYS order)
+# is set when key i is rolled up.
+REPORT_GROUPING_IDS = {"price_stats_by_zipcode": 0b01111, "features_by_bedrooms": 0b10111,
+                       "condition_grade_distribution": 0b11001, "waterfront_summary": 0b11110}
+
 
-    One ``groupingSets`` aggregation computes every report's measures for the
-    four key sets at once; ``grouping_id`` tells the sets apart (and tells a
-    null key from a rolled-up one).  The small aggregated result is cached and
-    split into the four reports, so the feed is read once instead of four times.
+def report_aggregate(lines: DataFrame, view_scores=None) -> DataFrame:
+    """Every report's measures for the four key sets, in one ``groupingSets`` aggregation.
+
+    Works on batch and streaming DataFrames alike.  ``_gid`` (the grouping id)
+    tells the key sets apart, and a null key apart from a rolled-up one.
     """
-    keyed = lines.select("zipcode", "bedrooms", "condition", "grade", "waterfront",
-                         "price", "sqft_living", view_score_column(view_scores).alias("_view_score"))
-    sets = [["zipcode"], ["bedrooms"], ["condition", "grade"], ["waterfront"]]
-    agg = keyed.groupingSets(sets, "zipcode", "bedrooms", "condition", "grade", "waterfront").agg(
-        F.grouping_id("zipcode", "bedrooms", "condition", "grade", "waterfront").alias("_gid"),
+    keyed = lines.select(*REPORT_KEYS, "price", "sqft_living",
+                         view_score_column(view_scores).alias("_view_score"))
+    return keyed.groupingSets([list(k) for k in REPORT_KEY_SETS], *REPORT_KEYS).agg(
+        F.grouping_id(*REPORT_KEYS).alias("_gid"),
         F.avg("price").alias("avg_price"),
         F.max("price").alias("max_price"),
         F.min("price").alias("min_price"),
@@ -129,12 +134,24 @@ def all_reports(lines: DataFrame, view_scores=None) -> dict[str, DataFrame]:
         F.avg("sqft_living").alias("avg_sqft"),
         F.count(F.lit(1)).alias("count"),
         F.avg("_view_score").alias("avg_view_score"),
-    ).cache()
-    # grouping_id bit i is set when key i (in the order above, most significant first) is rolled up.
-    gid = {"price_stats_by_zipcode": 0b01111, "features_by_bedrooms": 0b10111,
-           "condition_grade_distribution": 0b11001, "waterfront_summary": 0b11110}
-    return {name: agg.where(F.col("_gid") == gid[name]).select(*REPORT_COLUMNS[name])
-            for name in REPORT_COLUMNS}
+    )
+
+
+def split_reports(aggregate: DataFrame) -> dict[str, DataFrame]:
+    """The four reports out of :func:`report_aggregate`'s result."""
+    return {name: aggregate.where(F.col("_gid") == gid).select(*REPORT_COLUMNS[name])
+            for name, gid in REPORT_GROUPING_IDS.items()}
+
+
+def all_reports(lines: DataFrame, view_scores=None) -> dict[str, DataFrame]:
+    """The four reports from a single scan and a single aggregation.
+
+    The small aggregated result is cached and split into the four reports, so
+    the feed is read once instead of four times.  The aggregation expands each
+    line into four rows before the map-side partial aggregation, so only
+    partial rows (one per task and group) are shuffled.
+    """
+    return split_reports(report_aggregate(lines, view_scores).cache())
 
 
 # Report queries in DuckDB SQL over a view named house_sales_raw (and view_scale).

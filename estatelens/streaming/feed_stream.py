@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from estatelens.functions import month_start
 from estatelens.operators.cleaning import type_sale_lines, unparsable_price_rows
-from estatelens.operators.reports import REPORT_COLUMNS, view_score_column
+from estatelens.operators.reports import report_aggregate, split_reports
 from estatelens.schema import RAW_SALE_SCHEMA, REPORT_FILES, SALE_FIELDS
 from estatelens.sinks import publish_reports
 from estatelens.sinks.csv import CSV_OPTIONS
@@ -109,29 +109,17 @@ def report_stream(raw_stream: DataFrame, dest: str, checkpoint: str, view_scores
     reports are split out of the result and republished with the same staged
     replacement as the batch job, so readers always see four complete files.
     """
-    lines = type_sale_lines(raw_stream)
-    keyed = lines.select("zipcode", "bedrooms", "condition", "grade", "waterfront", "price", "sqft_living",
-                         view_score_column(view_scores).alias("_view_score"))
-    keys = ("zipcode", "bedrooms", "condition", "grade", "waterfront")
-    agg = keyed.groupingSets([["zipcode"], ["bedrooms"], ["condition", "grade"], ["waterfront"]], *keys).agg(
-        F.grouping_id(*keys).alias("_gid"),
-        F.avg("price").alias("avg_price"), F.max("price").alias("max_price"),
-        F.min("price").alias("min_price"), F.count("price").alias("house_count"),
-        F.avg("sqft_living").alias("avg_sqft"), F.count(F.lit(1)).alias("count"),
-        F.avg("_view_score").alias("avg_view_score"))
-    gid = {"price_stats_by_zipcode": 0b01111, "features_by_bedrooms": 0b10111,
-           "condition_grade_distribution": 0b11001, "waterfront_summary": 0b11110}
+    aggregate = report_aggregate(type_sale_lines(raw_stream), view_scores)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snapshot = batch.cache()
         try:
-            reports = {REPORT_FILES[n]: snapshot.where(F.col("_gid") == g).select(*REPORT_COLUMNS[n])
-                       for n, g in gid.items()}
+            reports = {REPORT_FILES[n]: df for n, df in split_reports(snapshot).items()}
             publish_reports(batch.sparkSession, reports, dest)
         finally:
             snapshot.unpersist()
 
-    return _start(agg, "complete", checkpoint, handle, trigger, name)
+    return _start(aggregate, "complete", checkpoint, handle, trigger, name)
 
 
 def on_time_close(month: Column, grace_days: int = 30) -> Column:

@@ -185,3 +185,15 @@ def test_saved_model_scores_like_the_trained_one(spark, small_dir, tmp_path):
     a = sorted(map(tuple, model_job.score_sale_lines(run.model, lines).collect()), key=repr)
     b = sorted(map(tuple, model_job.score_sale_lines(loaded, lines).collect()), key=repr)
     assert a == b
+
+
+def test_scaled_training_rows_have_mean_zero_and_unit_spread(spark, small_dir):
+    scaled = catalog.scale_features(spark, small_dir)
+    train = scaled.where(~F.col("is_test"))
+    row = train.agg(*[F.avg(c).alias(f"m_{c}") for c in features.FEATURES],
+                    *[F.stddev_pop(c).alias(f"s_{c}") for c in features.FEATURES]).first()
+    for c in features.FEATURES:
+        assert abs(row[f"m_{c}"]) < 1e-9
+        assert abs(row[f"s_{c}"] - 1.0) < 1e-9 or abs(row[f"s_{c}"]) < 1e-12
+    ids = catalog.split_train_test(spark, small_dir)
+    assert ids.count() == ids.select("id").distinct().count()
