@@ -187,22 +187,24 @@ def exact_split_cutoff(df: DataFrame, key: str = "id", seed: int = 42, fraction:
     """
     digests = df.where(F.col(key).isNotNull()).select(F.col(key)).distinct().select(split_digest(key, seed).alias("d"))
     digests = digests.cache()
-    buckets = sorted((r["p"], r["n"]) for r in
-                     digests.groupBy(F.substring("d", 1, prefix_len).alias("p")).count().withColumnRenamed("count", "n")
-                     .collect())
-    n = sum(c for _, c in buckets)
-    k = math.ceil(fraction * n - 1e-9)
-    if k <= 0:
+    try:
+        buckets = sorted((r["p"], r["n"]) for r in
+                         digests.groupBy(F.substring("d", 1, prefix_len).alias("p"))
+                         .agg(F.count(F.lit(1)).alias("n")).collect())
+        n = sum(c for _, c in buckets)
+        k = math.ceil(fraction * n - 1e-9)
+        if k <= 0:
+            return None
+        seen = 0
+        for p, c in buckets:
+            if seen + c >= k:
+                inside = (digests.where(F.substring("d", 1, prefix_len) == p)
+                          .orderBy("d").limit(k - seen).agg(F.max("d").alias("d")).first())
+                return inside["d"]
+            seen += c
         return None
-    seen = 0
-    for p, c in buckets:
-        if seen + c >= k:
-            r = k - seen
-            inside = (digests.where(F.substring("d", 1, prefix_len) == p)
-                      .orderBy("d").limit(r).agg(F.max("d").alias("d")).first())
-            return inside["d"]
-        seen += c
-    return buckets[-1][0] if buckets else None
+    finally:
+        digests.unpersist()
 
 
 def is_test_row_exact(cutoff: str | None, key: str | Column = "id", seed: int = 42) -> Column:
