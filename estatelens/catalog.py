@@ -275,6 +275,12 @@ def predict_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_job.score_sale_lines(run.model, _lines(spark, data_dir))
 
 
+def model_residuals_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the price model errs: mean and root mean squared residual of sale lines per zipcode."""
+    run = model_job.train_price_model(read_training_feed(spark, data_dir))
+    return model_job.residuals_by_zipcode(run.model, _lines(spark, data_dir))
+
+
 # --- report files ------------------------------------------------------------
 
 def validate_sale_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,9 +132,9 @@ def train_price_model_train_only_fit(raw: DataFrame, seed: int = 42, fraction: f
     return _run(typed, codes, fills, is_test, drop_missing_price=True)
 
 
-def score_sale_lines(model: PriceModel, lines: DataFrame) -> DataFrame:
-    """Predict every typed report-feed line: id, date, its own price, prediction."""
-    keep = ["id", "date", "price"]
+def score_sale_lines(model: PriceModel, lines: DataFrame, keep=("id", "date", "price")) -> DataFrame:
+    """Predict every typed report-feed line: the ``keep`` columns (its own price included) and prediction."""
+    keep = list(keep)
     feats = lines.select(*keep, *[F.col(c) for c in FEATURES])
     encoded = feat.apply_label_codes(feats, model.codes)
     filled = feat.impute(encoded, {c: model.fills[c] for c in FEATURES})
@@ -181,3 +181,17 @@ def load_model(spark, path: str) -> PriceModel:
         LinearModel(tuple(state["features"]), float(state["intercept"]),
                     tuple(float(b) for b in state["coefficients"])),
     )
+
+
+def residuals_by_zipcode(model: PriceModel, lines: DataFrame) -> DataFrame:
+    """Per zipcode text: scored lines, priced lines, mean residual and root mean squared residual.
+
+    The residual is the line's own cleaned price minus the model's prediction;
+    a positive mean means the model under-prices that zipcode.  The zipcode is
+    not a model feature, so this shows the location effect the model leaves out.
+    """
+    scored = score_sale_lines(model, lines, keep=("zipcode", "price"))
+    residual = F.col("price") - F.col("prediction")
+    return scored.groupBy("zipcode").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("price").alias("priced"),
+        F.avg(residual).alias("mean_residual"), F.sqrt(F.avg(residual * residual)).alias("rms_residual"))

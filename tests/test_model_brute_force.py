@@ -122,3 +122,23 @@ def test_sale_lines_scored_with_the_model(spark, odd_dir, typed):
     got = catalog.predict_sale_prices(spark, odd_dir).toPandas()
     assert len(got) == len(lines)
     assert np.allclose(np.sort(got["prediction"].to_numpy()), expected, rtol=1e-9)
+
+
+def test_residuals_by_zipcode(spark, odd_dir):
+    """Residual summaries equal a pandas aggregation of the scored lines (scoring is checked above)."""
+    from estatelens.plans import model_job
+    run = model_job.train_price_model(catalog.read_training_feed(spark, odd_dir))
+    lines = model_job.score_sale_lines(run.model, catalog.load_sale_feed(spark, odd_dir),
+                                       keep=("zipcode", "price")).toPandas()
+    lines["r"] = lines["price"] - lines["prediction"]
+    got = {r.zipcode: r for r in catalog.model_residuals_by_zipcode(spark, odd_dir).collect()}
+    for z, g in lines.groupby(lines["zipcode"].fillna("<null>")):
+        key = None if z == "<null>" else z
+        r = got[key]
+        assert r.lines == len(g) and r.priced == int(g["price"].notna().sum())
+        priced = g[g["price"].notna()]
+        if len(priced):
+            assert math.isclose(r.mean_residual, priced["r"].mean(), rel_tol=1e-9, abs_tol=1e-6)
+            assert math.isclose(r.rms_residual, float(np.sqrt((priced["r"] ** 2).mean())), rel_tol=1e-9)
+        else:
+            assert r.mean_residual is None
