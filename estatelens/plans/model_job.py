@@ -135,11 +135,8 @@ def train_price_model_train_only_fit(raw: DataFrame, seed: int = 42, fraction: f
 def score_sale_lines(model: PriceModel, lines: DataFrame, keep=("id", "date", "price")) -> DataFrame:
     """Predict every typed report-feed line: the ``keep`` columns (its own price included) and prediction."""
     keep = list(keep)
-    feats = lines.select(*keep, *[F.col(c) for c in FEATURES])
-    encoded = feat.apply_label_codes(feats, model.codes)
-    filled = feat.impute(encoded, {c: model.fills[c] for c in FEATURES})
-    scaled = feat.apply_scaling(filled, model.scaling)
-    return scaled.select(*keep, model.linear.prediction().alias("prediction"))
+    rows = lines.select(*keep, *[c for c in FEATURES if c not in keep])
+    return model.features_of(rows).select(*keep, model.linear.prediction().alias("prediction"))
 
 
 def save_model(spark, model: PriceModel, path: str) -> str:
