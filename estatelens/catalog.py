@@ -340,5 +340,5 @@ def price_per_sqft_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_sale_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean yearly price change between consecutive sales of the same house, per zipcode."""
+    """Pooled yearly price change between consecutive sales of the same house, per zipcode."""
     return market.repeat_sale_appreciation(_lines(spark, data_dir))
