@@ -62,3 +62,21 @@ def test_measure_coercion(spark):
     scores = {"No View": 0, "Average": 2}
     assert values(spark, ["No View", "Average", "Other", None], lambda c: coerce_measure(c, scores)) == [
         0.0, 2.0, None, None]
+
+
+def test_price_rule_on_generated_text(spark):
+    """Spark's price rule agrees with a plain-Python statement of it on many generated strings."""
+    import random
+    import re
+
+    rng = random.Random(5)
+    alphabet = '0123456789+-.,"$ aT'
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(4000)]
+    texts += ["0", "-0", "+0.0", "007", "1.", ".1", "1..2", '" 1 , 2 "']
+
+    def expected(t):
+        s = t.replace('"', "").replace(",", "").replace(" ", "")
+        return float(s) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s) else None
+
+    got = values(spark, texts, to_double_lenient)
+    assert got == [expected(t) for t in texts]
