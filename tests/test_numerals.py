@@ -80,3 +80,27 @@ def test_price_rule_on_generated_text(spark):
 
     got = values(spark, texts, to_double_lenient)
     assert got == [expected(t) for t in texts]
+
+
+def test_model_feed_rules_on_generated_text(spark):
+    """The model feed's missing tokens and currency rule agree with a plain-Python statement of them."""
+    import random
+    import re
+
+    from estatelens.operators.cleaning import training_field
+    from estatelens.schema import MISSING_TOKENS
+
+    rng = random.Random(9)
+    alphabet = "0123456789$,.-+ N/Aan"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    texts += list(MISSING_TOKENS) + [None, "$1,250,000.00", "10,375", "na", " NA"]
+
+    def expected(t):
+        if t is None or t in MISSING_TOKENS:
+            return None
+        s = t.replace("$", "").replace(",", "")
+        return float(s) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s) else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "price string")
+    got = [r[0] for r in df.select(training_field("price", strict=False)).collect()]
+    assert got == [expected(t) for t in texts]
