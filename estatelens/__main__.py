@@ -6,8 +6,8 @@
                                      [--exact-split | --train-only]
     python -m estatelens score-sales SALES_SOURCE OUTPUT (--model PATH | --training SOURCE)
     python -m estatelens merge-sales SOURCE TABLE
-    python -m estatelens stream-reports INBOX DEST CHECKPOINT [--once]
-    python -m estatelens stream-ingest INBOX TARGET QUARANTINE CHECKPOINT [--once]
+    python -m estatelens stream-reports INBOX DEST CHECKPOINT [--once] [--format csv|parquet]
+    python -m estatelens stream-ingest INBOX TARGET QUARANTINE CHECKPOINT [--once] [--format csv|parquet]
 
 SOURCE is a Parquet table of delivered text (``.parquet``) or a folder of
 headerless CSV files.  With spark-submit, pass this module as the application;
@@ -61,12 +61,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("dest")
     p.add_argument("checkpoint")
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    p.add_argument("--format", choices=("csv", "parquet"), default="csv", help="landing file format")
     p = sub.add_parser("stream-ingest", help="append typed lines of landing files to a sales table")
     p.add_argument("inbox")
     p.add_argument("target")
     p.add_argument("quarantine")
     p.add_argument("checkpoint")
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    p.add_argument("--format", choices=("csv", "parquet"), default="csv", help="landing file format")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -104,7 +106,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"merged {n} files")
     elif args.command in ("stream-reports", "stream-ingest"):
         from estatelens import streaming
-        fmt = "parquet" if args.inbox.rstrip("/").endswith(".parquet") else "csv"
+        fmt = args.format
         trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
         stream = streaming.sale_feed_stream(spark, args.inbox, fmt)
         if args.command == "stream-reports":

@@ -23,3 +23,18 @@ def test_cli_jobs(spark, small_dir, tmp_path, capsys):
     assert main(["merge-sales", sales, str(tmp_path / "current")]) == 0
     assert "merged" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "current" / "data")).count() > 0
+
+
+def test_cli_streams_over_csv_landing_files(spark, tmp_path):
+    # Made-up delivered file: its header line is read as a line and dropped by typing.
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "sales_0.csv").write_text(
+        "id,date,price,bedrooms,bathrooms,sqft_living,sqft_lot,floors,waterfront,view,condition,grade,"
+        "yr_built,zipcode,lat,long\n"
+        '7,20230101T000000,"250,000",3,2,1500,5000,1,No,No View,Good,7,1990,01478,47.5,-122.2\n')
+    target, quarantine = tmp_path / "sales", tmp_path / "quarantine"
+    assert main(["stream-ingest", str(inbox), str(target), str(quarantine), str(tmp_path / "ck1"), "--once"]) == 0
+    assert [(r.id, r.price) for r in spark.read.parquet(str(target)).collect()] == [(7, 250000.0)]
+    assert main(["stream-reports", str(inbox), str(tmp_path / "reports"), str(tmp_path / "ck2"), "--once"]) == 0
+    assert len([f for f in os.listdir(tmp_path / "reports") if f.endswith("_final.csv")]) == 4
