@@ -20,28 +20,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  On a
-    cluster it must be on a shared file system, so no machine-local fallback is
-    made up here: a session without the setting is an error.
+    That is ``spark.checkpoint.dir`` or the context's checkpoint folder.  Where a
+    session names neither, it is a folder on the session's default file system,
+    which all executors of a cluster reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/tmp/estatelens")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        root = files.makeQualified(path).toString()
     return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/estatelens/{purpose}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use the configured shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
