@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, packing, quality_rules, site_templates, token_counts, url_filter, warc
+from . import decontamination, lsh_forest, packing, quality_rules, site_templates, token_counts, url_filter, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every page's archive record says, read back from normalised archives."""
     return warc.archive_pages(_table(spark, data_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one kept."""
+    return lsh_forest.near_duplicates(_table(spark, data_dir, "documents"))
