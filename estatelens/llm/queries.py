@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, lsh_forest, packing, quality_rules, site_templates, token_counts, url_filter, warc
+from . import decontamination, lsh_forest, packing, quality_rules, site_templates, suffix_levels, token_counts, url_filter, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and whether it is the one kept."""
     return lsh_forest.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when passages that occur twice are removed."""
+    return suffix_levels.digests(_table(spark, data_dir, "documents"))
