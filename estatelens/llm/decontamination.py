@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import text_arrays as ta
+from .bit_filter import BitFilter
 from .scratch import Scratch
 
 CONTAINED_PERCENT = 75
 HASHES = 16
 # Of 16 minima of an item that is contained to 75 %, fewer than 5 are found once in 250,000 times.
 MINIMA_NEEDED = 5
-FILTER_BITS = 1 << 26  # 8 MB for any number of items; more items let more shingles through
 
 _ROUNDS = ta.mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
@@ -60,28 +60,16 @@ def item_shingles(benchmark: DataFrame) -> DataFrame:
             .mapInArrow(read, "item_id long, item_key long, n_shingles long, shingle long, minima long").distinct())
 
 
-def _shingle_filter(items: DataFrame) -> np.ndarray:
-    """A bit for each item shingle, among ``FILTER_BITS``; at most one number per 64 bits reaches the driver."""
-    bit = F.col("shingle").bitwiseAND(FILTER_BITS - 1)
-    words = (items.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, int(shingle & 63))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out
-
-
 def _possible_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The different shingles of each document that may be an item's."""
-    shared = docs.sparkSession.sparkContext.broadcast(_shingle_filter(items))
+    may_be_item = BitFilter.of(items.select("shingle"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in batches:
             for texts in ta.slices(batch.column(1)):
                 found = ta.words(texts)
                 hashes, begins = ta.shingles(ta.word_hashes(texts, found), found.firsts)
-                place = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                hits = np.flatnonzero((bits[place >> 6] >> (place & 63)) & 1)
+                hits = np.flatnonzero(may_be_item(hashes))
                 text = np.searchsorted(begins, hits, "right") - 1
                 order = np.lexsort((hashes[hits], text))
                 text, hits = text[order], hashes[hits][order].view(np.int64)

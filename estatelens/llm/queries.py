@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, lsh_forest, packing, quality_rules, site_templates, suffix_levels, token_counts, url_filter, warc
+from . import (decontamination, lsh_forest, packing, quality_rules, site_templates, suffix_levels, token_counts,
+               toxic_spans, url_filter, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when passages that occur twice are removed."""
     return suffix_levels.digests(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and toxic spans of every document."""
+    return toxic_spans.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -31,6 +31,7 @@ from .scratch import Scratch
 LENGTH = 400
 HEAD = 160
 BATCHES = 3
+COMPARED_AT_ONCE = 250_000  # strings that a task compares before it passes them on; bounds its memory
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -159,45 +160,62 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
 
 def _compared(keyed: DataFrame, to_compare: BitFilter) -> DataFrame:
     """The repeated ranges of single runs, found by comparing each of their strings."""
-    schema = "string long, doc_key long, run_start long, start long"
+    schema = "string long, doc_key long, run_start long, first long, last long, known long"
+
+    def repeats_among(rows: np.ndarray, runs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Strings to compare with those of other tasks, and for each run what is known to repeat already.
+
+        Of equal strings here only one goes on, so a common passage costs a row per call.
+        """
+        order = np.argsort(rows[0], kind="stable")
+        same = np.zeros(len(order) + 1, bool)
+        same[1:-1] = rows[0, order[1:]] == rows[0, order[:-1]]
+        known = np.zeros(len(order), bool)
+        known[order] = same[1:] | same[:-1]
+        yield _batch(schema, *rows[:, order[~same[:-1]]])
+        least = np.minimum.reduceat(np.where(known, rows[3], np.iinfo(np.int64).max), runs)
+        most = np.maximum.reduceat(np.where(known, rows[3], -1), runs)
+        some = runs[most >= 0]
+        _, documents, run_starts, _, _, _ = rows[:, some]
+        yield _batch(schema, _run_keys(documents, run_starts), documents, run_starts, least[most >= 0], most[most >= 0],
+                     np.ones(len(some), np.int64))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        runs, count = [np.zeros(0, np.int64)], 0
         for batch in batches:
-            found = [np.zeros((4, 0), np.int64)]
             for texts, spans, documents, (text, first, last, _, _) in _runs(batch):
                 some = to_compare(_run_keys(documents, first - texts.bounds[text]))
+                if not some.any():
+                    continue
                 sizes = (last - first + 1)[some]
-                starts = np.arange(sizes.sum()) + np.repeat(first[some] - np.cumsum(sizes) + sizes, sizes)
+                begins = np.cumsum(sizes) - sizes
+                starts = np.arange(sizes.sum()) + np.repeat(first[some] - begins, sizes)
                 base = np.repeat(texts.bounds[text[some]], sizes)
-                found.append(np.array([spans(starts, starts + LENGTH).view(np.int64), np.repeat(documents[some], sizes),
-                                       np.repeat(first[some], sizes) - base, starts - base]))
-            rows = np.hstack(found)
-            rows = rows[:, np.argsort(rows[0], kind="stable")]
-            same = np.zeros(rows.shape[1] + 1, bool)
-            same[1:-1] = rows[0, 1:] == rows[0, :-1]
-            # Of strings that repeat within the batch all are known, and one stands for them elsewhere (marked by -1).
-            known = same[1:] | same[:-1]
-            yield _batch(schema, np.zeros(known.sum(), np.int64), *rows[1:, known])
-            alone, one = ~known, known & ~same[:-1]
-            yield _batch(schema, *rows[:, alone])
-            yield _batch(schema, rows[0, one], *np.full((3, one.sum()), -1))
+                held.append(np.array([spans(starts, starts + LENGTH).view(np.int64), np.repeat(documents[some], sizes),
+                                      np.repeat(first[some], sizes) - base, starts - base, starts - base,
+                                      np.zeros(len(starts), np.int64)]))
+                runs.append(begins + count)
+                count += len(starts)
+                if count >= COMPARED_AT_ONCE:
+                    yield from repeats_among(np.hstack(held), np.concatenate(runs))
+                    held, runs, count = [], [np.zeros(0, np.int64)], 0
+        if count:
+            yield from repeats_among(np.hstack(held), np.concatenate(runs))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((4, 0), np.int64)  # the last row, which the next batch may repeat
+        held = np.zeros((6, 0), np.int64)  # the last row, which the next batch may repeat
         for batch in batches:
             rows = np.hstack([held, [column.to_numpy() for column in batch.columns]])
             same = np.zeros(rows.shape[1] + 1, bool)
-            same[1:-1] = (rows[0, 1:] == rows[0, :-1])
-            found = (same[1:] | same[:-1] | (rows[0] == 0)) & (rows[2] >= 0)
-            yield _batch(schema, *rows[:, found])
+            same[1:-1] = rows[0, 1:] == rows[0, :-1]
+            yield _batch(schema, *rows[:, same[1:] | same[:-1] | (rows[5] == 1)])
             held = rows[:, -1:]
 
     partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = keyed.mapInArrow(strings, schema)
-    compared = (found.where("string != 0").repartition(partitions, "string").sortWithinPartitions("string")
-                .mapInArrow(repeated, schema))
-    return (found.where("string = 0").union(compared).groupBy("doc_key", "run_start")
-            .agg(F.min("start").alias("begin"), (F.max("start") + LENGTH).alias("end")).drop("run_start"))
+    return (keyed.mapInArrow(strings, schema).repartition(partitions, "string").sortWithinPartitions("string")
+            .mapInArrow(repeated, schema).groupBy("doc_key", "run_start")
+            .agg(F.min("first").alias("begin"), (F.max("last") + LENGTH).alias("end")).drop("run_start"))
 
 
 _CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
