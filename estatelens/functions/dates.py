@@ -9,7 +9,7 @@ from estatelens.schema import SALE_DATE_FORMAT
 
 
 # The only accepted spelling of a sale date: eight digits, ``T``, six digits.
-SALE_DATE_PATTERN = r"^[0-9]{8}T[0-9]{6}$"
+SALE_DATE_PATTERN = r"^[0-9]{8}T[0-9]{6}\z"
 
 
 def parse_sale_date(c: str | Column, fmt: str = SALE_DATE_FORMAT,

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from estatelens.schema import MISSING_TOKENS
 
 # A plain decimal numeral: optional sign, digits, optional point and fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A plain integer numeral: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -66,10 +66,7 @@ def compact_csv(spark: SparkSession, directory: str, output_file: str) -> str:
     staging = f"{output_file}._staging_{uuid.uuid4().hex}"
     _write_single(parts, staging)
     try:
-        part = fs.single_part(spark, staging, ".csv")
-        if fs.exists(spark, output_file):
-            fs.delete(spark, output_file, recursive=False)
-        fs.rename(spark, part, output_file)
+        fs.replace(spark, fs.single_part(spark, staging, ".csv"), output_file)
     finally:
         fs.delete(spark, staging)
     return output_file
@@ -80,9 +77,9 @@ def publish_reports(spark: SparkSession, reports: Mapping[str, DataFrame], dest:
 
     All reports are first written to a staging folder inside ``dest``.  Only
     when every one has been written are earlier files of the same names
-    replaced: each old file is moved aside, the new one moved in, and the old
-    copies removed at the end; a failure while replacing moves the old files
-    back.  Other files in ``dest`` are never touched.
+    replaced, each in one step: however a run ends, the old or the new file is
+    there.  A failure or an interruption while replacing brings the old set back.
+    Other files in ``dest`` are never touched.
     """
     dest = dest.rstrip("/")
     fs.mkdirs(spark, dest)
@@ -95,23 +92,21 @@ def publish_reports(spark: SparkSession, reports: Mapping[str, DataFrame], dest:
             _write_single(df, folder)
             staged[name] = fs.single_part(spark, folder, ".csv")
             counts[name] = read_report_csv(spark, folder).count()
-        moved_aside: list[tuple[str, str]] = []
-        placed: list[str] = []
+        before: dict[str, str | None] = {}
         try:
             for name, part in staged.items():
                 target = f"{dest}/{name}_final.csv"
-                if fs.exists(spark, target):
-                    backup = f"{staging}/{name}.previous.csv"
-                    fs.rename(spark, target, backup)
-                    moved_aside.append((backup, target))
-                fs.rename(spark, part, target)
-                placed.append(target)
-        except Exception:
-            for target in placed:
-                fs.delete(spark, target, recursive=False)
-            for backup, target in moved_aside:
-                if not fs.exists(spark, target):
-                    fs.rename(spark, backup, target)
+                backup = f"{staging}/{name}.previous.csv" if fs.exists(spark, target) else None
+                if backup:
+                    fs.copy(spark, target, backup)
+                before[target] = backup
+                fs.replace(spark, part, target)
+        except BaseException:
+            for target, backup in before.items():
+                if backup:
+                    fs.replace(spark, backup, target)
+                else:
+                    fs.delete(spark, target, recursive=False)
             raise
     finally:
         fs.delete(spark, staging)

@@ -48,6 +48,26 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file over another in one step, so that at any moment the old or the new one is there."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, s = _fs_and_path(spark, src)
+    if jvm.org.apache.hadoop.fs.RawLocalFileSystem._java_lang_class.isInstance(fs):
+        return rename(spark, src, dst)  # local moves replace the target
+    rename_options = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_options, 1)
+    options[0] = rename_options.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(s.toUri(), conf).rename(
+        s, jvm.org.apache.hadoop.fs.Path(dst), options)
+
+
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    fs, s = _fs_and_path(spark, src)
+    other, d = _fs_and_path(spark, dst)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        fs, s, other, d, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def delete(spark: SparkSession, path: str, recursive: bool = True) -> None:
     """Delete a path this library created in the same run."""
     fs, p = _fs_and_path(spark, path)

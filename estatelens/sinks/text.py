@@ -30,10 +30,7 @@ def write_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> str:
     staging = f"{path}._staging_{uuid.uuid4().hex}"
     lines.coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(staging)
     try:
-        part = fs.single_part(spark, staging, ".txt")
-        if fs.exists(spark, path):
-            fs.delete(spark, path, recursive=False)
-        fs.rename(spark, part, path)
+        fs.replace(spark, fs.single_part(spark, staging, ".txt"), path)
     finally:
         fs.delete(spark, staging)
     return path

@@ -104,3 +104,9 @@ def test_model_feed_rules_on_generated_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "price string")
     got = [r[0] for r in df.select(training_field("price", strict=False)).collect()]
     assert got == [expected(t) for t in texts]
+
+
+def test_a_final_line_break_is_no_part_of_a_numeral(spark):
+    row = spark.createDataFrame([("123\n", "20230514T000000\n")], "n string, d string").select(
+        to_double_lenient("n"), parse_integer("n"), parse_sale_date("d")).first()
+    assert tuple(row) == (None, None, None)

@@ -7,7 +7,7 @@ import pytest
 from estatelens import catalog
 from estatelens.operators import reports
 from estatelens.plans import reports_job
-from estatelens.sinks import compact_csv, publish_reports, read_report_csv, write_csv
+from estatelens.sinks import compact_csv, fs, publish_reports, read_report_csv, write_csv
 from estatelens.sources import scan_csv_header, scan_csv_positional
 from estatelens.sources.validation import EmptySourceError, MissingColumnError, MissingSourceError
 from tests.conftest import assert_matches_sql
@@ -107,3 +107,22 @@ def test_csv_readers(spark, tmp_path):
     assert [tuple(r) for r in byname.collect()] == [("1", None), ("2", "$5")]
     with pytest.raises(MissingColumnError):
         scan_csv_header(spark, str(g), names=["id", "zipcode"])
+
+
+@pytest.mark.parametrize("failing_move", [0, 1])
+def test_interrupted_publishing_keeps_the_previous_reports(spark, tmp_path, monkeypatch, failing_move):
+    old, new = (spark.createDataFrame([(value,)], "x string") for value in ("old", "new"))
+    publish_reports(spark, {"a": old, "b": old}, str(tmp_path))
+    real, calls = fs.replace, []
+
+    def interrupted(session, src, dst):
+        calls.append(dst)
+        if len(calls) == failing_move + 1:
+            raise KeyboardInterrupt
+        real(session, src, dst)
+
+    monkeypatch.setattr(fs, "replace", interrupted)
+    with pytest.raises(KeyboardInterrupt):
+        publish_reports(spark, {"a": new, "b": new}, str(tmp_path))
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["a_final.csv", "b_final.csv"]
+    assert all("old" in p.read_text() for p in tmp_path.iterdir())
