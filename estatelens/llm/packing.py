@@ -32,9 +32,9 @@ from . import text_arrays as ta
 SIZES = (256, 512, 1024, 2048)
 END_OF_DOCUMENT = 1
 STEP_TOKENS = 32 * 2048
-SHELF_TOKENS = 4 << 20  # packed together; bounds a task's memory
-SLICE_BYTES = 4 << 20  # texts whose different parts are looked up together
-KEPT_PARTS = 800_000  # encoded parts of texts that a worker remembers
+SHELF_TOKENS = 1 << 20  # packed together; bounds a task's memory
+SLICE_BYTES = 1 << 20  # texts whose different parts are looked up together
+KEPT_PARTS = 200_000  # encoded parts of texts that a worker remembers
 
 # How byte-level tokenizers divide a text before merging bytes.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
