@@ -96,6 +96,11 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_file_audit(read_sale_feed(spark, data_dir))
 
 
+def stale_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files with far more late lines or unreadable prices than usual."""
+    return quality.stale_file_alerts(read_sale_feed(spark, data_dir))
+
+
 # --- sale history ------------------------------------------------------------
 
 def dedupe_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,3 +347,8 @@ def price_per_sqft_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_sale_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled yearly price change between consecutive sales of the same house, per zipcode."""
     return market.repeat_sale_appreciation(_lines(spark, data_dir))
+
+
+def zipcode_sale_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Houses sold and the median days since their previous sale, per zipcode and month."""
+    return market.zipcode_sale_velocity(_lines(spark, data_dir))

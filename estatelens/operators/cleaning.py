@@ -65,14 +65,18 @@ def clean_report_price(raw: DataFrame) -> DataFrame:
         F.col("id"), F.col("price").alias("price_text"), to_double_lenient("price").alias("price"))
 
 
-def unparsable_price_rows(raw: DataFrame) -> DataFrame:
-    """Data lines whose price text is present but is no number once quotes, commas and spaces go.
+def is_unparsable_price(price: str = "price") -> Column:
+    """True for a price text that is present but is no number once quotes, commas and spaces go.
 
-    Null and empty prices are missing rather than bad, so they are not listed.
+    Null and empty prices are missing rather than bad.
     """
-    stripped = F.translate(F.col("price"), '", ', "")
-    bad = F.col("price").isNotNull() & (stripped != "") & parse_decimal(stripped).isNull()
-    return (data_lines(raw).where(bad)
+    stripped = F.translate(F.col(price), '", ', "")
+    return F.col(price).isNotNull() & (stripped != "") & parse_decimal(stripped).isNull()
+
+
+def unparsable_price_rows(raw: DataFrame) -> DataFrame:
+    """Data lines whose price text is present but unreadable."""
+    return (data_lines(raw).where(is_unparsable_price())
             .select("src_file", "received_at", "id", F.col("price").alias("price_text")))
 
 

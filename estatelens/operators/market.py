@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.functions import month_start
 from estatelens.operators.cleaning import SALE_LINES_SQL
 
 DAYS_PER_YEAR = 365.25
@@ -56,6 +57,20 @@ def repeat_sale_appreciation(lines: DataFrame) -> DataFrame:
                       (F.exp(F.col("_growth") / F.col("years_held")) - 1).alias("annual_change"))
 
 
+def zipcode_sale_velocity(lines: DataFrame) -> DataFrame:
+    """Per zipcode text and sale month: distinct houses sold, and the median days since their previous sale.
+
+    A sale counts once however often it was delivered, in every zipcode that its lines
+    name; the previous sale may lie in another.
+    """
+    sales = (lines.where(F.col("id").isNotNull() & F.col("date").isNotNull()).select("id", "date", "zipcode").distinct()
+             .withColumn("day", F.unix_date("date")))
+    earlier = Window.partitionBy("id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    return (sales.withColumn("wait", F.col("day") - F.max("day").over(earlier))
+            .groupBy("zipcode", month_start("date").alias("month"))
+            .agg(F.countDistinct("id").alias("houses"), F.median("wait").alias("median_days")))
+
+
 # The two market measures in DuckDB SQL over a view named house_sales_raw.
 PRICE_PER_SQFT_BY_ZIPCODE_SQL = f"""
 WITH lines AS ({SALE_LINES_SQL})
@@ -83,3 +98,13 @@ SELECT zipcode, CAST(count(*) AS BIGINT) AS pairs,
        exp(sum(ln(price / prev_price)) / sum(date_diff('day', prev_date, date) / {DAYS_PER_YEAR})) - 1 AS annual_change
 FROM pairs WHERE prev_date IS NOT NULL GROUP BY zipcode
 """
+
+ZIPCODE_SALE_VELOCITY_SQL = f"""
+WITH lines AS ({SALE_LINES_SQL}),
+sales AS (SELECT DISTINCT id, date FROM lines WHERE id IS NOT NULL AND date IS NOT NULL),
+waits AS (SELECT id, date, date_diff('day', lag(date) OVER (PARTITION BY id ORDER BY date), date) AS wait FROM sales),
+places AS (SELECT DISTINCT id, date, zipcode FROM lines)
+SELECT zipcode, CAST(date_trunc('month', date) AS DATE) AS month, count(DISTINCT id) AS houses,
+       CAST(median(wait) AS DOUBLE) AS median_days
+FROM waits JOIN places USING (id, date) GROUP BY ALL
+"""

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from estatelens.operators.cleaning import (
     SALE_LINES_SQL,
+    UNPARSABLE_PRICE_ROWS_SQL,
     data_lines,
     is_header_line,
+    is_unparsable_price,
     training_field,
     typed_field,
 )
@@ -88,11 +90,12 @@ def model_feed_profile(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -
     return field_profile(raw, SALE_FIELDS, missing, unreadable, "rows")
 
 
-def feed_file_audit(raw: DataFrame, late_after_days: int = 30) -> DataFrame:
+def feed_file_audit(raw: DataFrame, late_after_days: int = 30, bad_prices: bool = False) -> DataFrame:
     """Per delivered file: arrival time, data lines, header lines and late lines.
 
     A data line is late when its sale date lies more than ``late_after_days``
-    days before the calendar date of the file's arrival.
+    days before the calendar date of the file's arrival.  ``bad_prices`` adds the
+    number of unreadable prices.
     """
     header = is_header_line("id")
     sale_date = typed_field("date")
@@ -102,7 +105,26 @@ def feed_file_audit(raw: DataFrame, late_after_days: int = 30) -> DataFrame:
         F.count_if(~header).alias("lines"),
         F.count_if(header).alias("header_lines"),
         F.count_if(late).alias("late_lines"),
-    )
+        F.count_if(~header & is_unparsable_price()).alias("bad_prices"),
+    ).select("src_file", "received_at", "lines", "header_lines", "late_lines", *(["bad_prices"] if bad_prices else []))
+
+
+def stale_file_alerts(raw: DataFrame, standard_errors: float = 3.0, late_after_days: int = 30) -> DataFrame:
+    """Files whose share of late lines or of unreadable prices is far above the whole feed's.
+
+    Far means more than ``standard_errors`` standard errors of a share over as many
+    lines as the file has, so small files need a larger excess than large ones.
+    """
+    files = feed_file_audit(raw, late_after_days, bad_prices=True).where("lines > 0")
+    usual = files.agg(F.struct(*[(F.sum(c) / F.sum("lines")).alias(c) for c in ("late_lines", "bad_prices")])).scalar()
+
+    def alert(count: str) -> Column:
+        rate = usual[count]
+        return F.col(count) / F.col("lines") > rate + standard_errors * F.sqrt(rate * (1 - rate) / F.col("lines"))
+
+    return (files.select("src_file", "received_at", "lines", "late_lines", "bad_prices",
+                         alert("late_lines").alias("late_alert"), alert("bad_prices").alias("price_alert"))
+            .where("late_alert OR price_alert"))
 
 
 # Report-feed profile in DuckDB SQL: the typed lines keep each raw text as raw_<field>.
@@ -135,6 +157,16 @@ SELECT src_file, min(received_at) AS received_at,
 FROM house_sales_raw GROUP BY src_file
 """
 
+STALE_FILE_ALERTS_SQL = f"""
+WITH bad AS (SELECT src_file, count(*) AS n FROM ({UNPARSABLE_PRICE_ROWS_SQL}) GROUP BY src_file),
+files AS (SELECT a.src_file, received_at, lines, late_lines, CAST(coalesce(n, 0) AS BIGINT) AS bad_prices
+          FROM ({FEED_FILE_AUDIT_SQL}) a LEFT JOIN bad USING (src_file) WHERE lines > 0),
+usual AS (SELECT sum(late_lines) / sum(lines) AS late, sum(bad_prices) / sum(lines) AS bad FROM files),
+judged AS (SELECT files.*, late_lines / lines > late + 3 * sqrt(late * (1 - late) / lines) AS late_alert,
+                  bad_prices / lines > bad + 3 * sqrt(bad * (1 - bad) / lines) AS price_alert FROM files, usual)
+SELECT * FROM judged WHERE late_alert OR price_alert
+"""
+
 
 def _model_profile_sql() -> str:
     from estatelens.operators.cleaning import TRAINING_ROWS_SQL

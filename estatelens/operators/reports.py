@@ -18,9 +18,6 @@ from estatelens.functions import coerce_measure
 from estatelens.operators.cleaning import SALE_LINES_SQL, is_header_line
 from estatelens.schema import SALE_FIELDS
 
-# Largest score table that is inlined into the plan as a map literal.
-MAX_INLINE_SCORES = 10_000
-
 
 def grouped_summary(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Group ``df`` by ``keys`` and compute the named aggregate ``measures``."""
@@ -55,27 +52,22 @@ def condition_grade_distribution(lines: DataFrame) -> DataFrame:
     return grouped_summary(lines, ["condition", "grade"], {"count": F.count(F.lit(1))})
 
 
-def view_score_column(view_scores: Mapping[str, float] | DataFrame | None) -> Column:
-    """A numeric view score per line.
+def with_view_score(lines: DataFrame, view_scores: Mapping[str, float] | DataFrame | None) -> DataFrame:
+    """The lines with a numeric ``_view_score``.
 
     ``None``: only numerals count, so label text gives null (the plain report).
-    A mapping: label -> score, inlined as a map literal.
-    A DataFrame ``(view, score)``: must be no larger than ``MAX_INLINE_SCORES``
-    rows; it is read once and inlined, so the report needs no join.
+    A mapping: label -> score.
+    A DataFrame ``(view, score)`` with one row per label, of any size: it is joined.
     """
-    if view_scores is None:
-        return coerce_measure("view")
-    if isinstance(view_scores, DataFrame):
-        rows = view_scores.select("view", "score").limit(MAX_INLINE_SCORES + 1).collect()
-        if len(rows) > MAX_INLINE_SCORES:
-            raise ValueError(f"view score table exceeds {MAX_INLINE_SCORES} rows")
-        view_scores = {r["view"]: r["score"] for r in rows if r["view"] is not None and r["score"] is not None}
-    return coerce_measure("view", view_scores)
+    if not isinstance(view_scores, DataFrame):
+        return lines.withColumn("_view_score", coerce_measure("view", view_scores))
+    scores = view_scores.select("view", F.col("score").cast("double").alias("_view_score"))
+    return lines.join(scores, "view", "left")
 
 
 def waterfront_summary(lines: DataFrame, view_scores=None) -> DataFrame:
     """Mean price, line count and mean view score per waterfront text."""
-    return grouped_summary(lines.withColumn("_view_score", view_score_column(view_scores)), ["waterfront"], {
+    return grouped_summary(with_view_score(lines, view_scores), ["waterfront"], {
         "avg_price": F.avg("price"),
         "count": F.count(F.lit(1)),
         "avg_view_score": F.avg("_view_score"),
@@ -123,8 +115,7 @@ def report_aggregate(lines: DataFrame, view_scores=None) -> DataFrame:
     Works on batch and streaming DataFrames alike.  ``_gid`` (the grouping id)
     tells the key sets apart, and a null key apart from a rolled-up one.
     """
-    keyed = lines.select(*REPORT_KEYS, "price", "sqft_living",
-                         view_score_column(view_scores).alias("_view_score"))
+    keyed = with_view_score(lines, view_scores).select(*REPORT_KEYS, "price", "sqft_living", "_view_score")
     return keyed.groupingSets([list(k) for k in REPORT_KEY_SETS], *REPORT_KEYS).agg(
         F.grouping_id(*REPORT_KEYS).alias("_gid"),
         F.avg("price").alias("avg_price"),

@@ -10,21 +10,27 @@ same table.
 Layout under the table folder::
 
     data/sale_month=<yyyy-MM-01>/   current sales, partitioned by month of sale
-    ledger/v=<n>/                   files merged by merge n: src_file, received_at
-    _commits/<n>                    written last; marks merge n as complete
-    _staging/<n>/                   merge n's rewritten months, before they replace data/
+    _staging/<merge>/               the months that a merge rewrites, before they replace data/
+    _ledger/<merge>/                all files merged up to and with this merge: src_file, received_at
+    _ready/<merge>                  written once both are whole
+    _commits/<merge>                written last; marks the merge as complete
 
 A merge only rewrites the months its new lines fall in: the affected months
 are read (partition pruning), combined with the new lines, written to
 staging, and swapped into ``data/`` with Spark's dynamic partition overwrite.
 Its cost grows with the new lines and the months they touch, not with the
-whole table.  The ledger is committed after the data; a merge stopped in
-between is simply merged again on restart, which is harmless because the
-merge rule is idempotent.
+whole table.
+
+Replacing months takes several steps, and a stop between them can leave some
+missing from ``data/``.  They are still whole in staging, so the next merge first
+repeats the replacement of a merge that was ready but not committed.  A merge that
+was stopped before it was ready has changed nothing and is simply done anew.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +44,16 @@ PARTITION = "sale_month"
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Numbers of the committed merges of ``table``, ascending."""
-    return sorted(int(p.rsplit("/", 1)[-1]) for p in fs.list_files(spark, f"{table}/_commits"))
+    return sorted(_number(merge) for merge in _marked(spark, f"{table}/_commits"))
+
+
+def _marked(spark: SparkSession, folder: str) -> list[str]:
+    return [path.rsplit("/", 1)[-1] for path in fs.list_files(spark, folder)]
+
+
+def _number(merge: str) -> int:
+    """The running number with which a merge's name begins."""
+    return int(merge.split("-")[0])
 
 
 def _data(spark: SparkSession, table: str) -> DataFrame | None:
@@ -58,10 +73,10 @@ def current_sales(spark: SparkSession, table: str) -> DataFrame:
 
 def merged_files(spark: SparkSession, table: str) -> DataFrame:
     """Every file merged by a committed merge."""
-    versions = committed_versions(spark, table)
-    if not versions:
+    merges = _marked(spark, f"{table}/_commits")
+    if not merges:
         return spark.createDataFrame([], LEDGER_COLUMNS)
-    return spark.read.schema(LEDGER_COLUMNS).parquet(*[f"{table}/ledger/v={v}" for v in versions])
+    return spark.read.schema(LEDGER_COLUMNS).parquet(f"{table}/_ledger/{max(merges, key=_number)}")
 
 
 def _winners(df: DataFrame) -> DataFrame:
@@ -69,17 +84,35 @@ def _winners(df: DataFrame) -> DataFrame:
     return df.groupBy("id", "date").agg(best).select("id", "date", "_w.price", "_w.received_at")
 
 
+def _publish(spark: SparkSession, table: str, merge: str) -> None:
+    """Replace the months that a ready merge has staged, and commit it; doing so again changes nothing."""
+    staging = f"{table}/_staging/{merge}"
+    staged = (spark.read.schema(f"{SALE_COLUMNS}, {PARTITION} date")
+              .option("basePath", staging).parquet(staging))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(f"{table}/data"))
+    fs.touch(spark, f"{table}/_commits/{merge}")
+
+
+def finish_stopped_merge(spark: SparkSession, table: str) -> None:
+    """Complete the merge that a stop interrupted while it replaced months, if there is one."""
+    for merge in sorted({*_marked(spark, f"{table}/_ready")} - {*_marked(spark, f"{table}/_commits")}, key=_number):
+        _publish(spark, table, merge)
+
+
 def merge_sale_files(spark: SparkSession, lines: DataFrame, table: str) -> int:
     """Merge the typed lines of files not yet merged into ``table``; returns files merged.
 
     ``lines`` are typed report-feed lines with ``src_file`` and ``received_at``.
-    Lines without id or date are not sales and are left out.
+    Lines without id or date are not sales and are left out.  One merge of a table
+    runs at a time.
     """
+    finish_stopped_merge(spark, table)
     versions = committed_versions(spark, table)
-    version = (versions[-1] + 1) if versions else 1
-    done = merged_files(spark, table).select("src_file")
+    merge = f"{versions[-1] + 1 if versions else 1}-{uuid.uuid4().hex}"
+    done = merged_files(spark, table)
     new = (lines.where(F.col("id").isNotNull() & F.col("date").isNotNull())
-           .join(done, on="src_file", how="left_anti")
+           .join(done.select("src_file"), on="src_file", how="left_anti")
            .select("src_file", "id", "date", "price", "received_at")).cache()
     new_files = new.groupBy("src_file").agg(F.min("received_at").alias("received_at")).cache()
     try:
@@ -93,14 +126,11 @@ def merge_sale_files(spark: SparkSession, lines: DataFrame, table: str) -> int:
             touched = current.where(F.col(PARTITION).isin(months))
             fresh = _winners(touched.select("id", "date", "price", "received_at").unionByName(
                 fresh.select("id", "date", "price", "received_at"))).withColumn(PARTITION, month_start("date"))
-        staging = f"{table}/_staging/{version}"
-        fresh.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-        staged = (spark.read.schema(f"{SALE_COLUMNS}, {PARTITION} date")
-                  .option("basePath", staging).parquet(staging))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(f"{table}/data"))
-        new_files.write.mode("overwrite").parquet(f"{table}/ledger/v={version}")
-        fs.touch(spark, f"{table}/_commits/{version}")
+        staging = f"{table}/_staging/{merge}"
+        fresh.write.partitionBy(PARTITION).parquet(staging)
+        done.unionByName(new_files).write.parquet(f"{table}/_ledger/{merge}")
+        fs.touch(spark, f"{table}/_ready/{merge}")
+        _publish(spark, table, merge)
         fs.delete(spark, staging)
         return int(n_files)
     finally:

@@ -21,6 +21,8 @@ QUERIES = [
     (catalog.top_priced_sales, ranking.TOP_PRICED_SALES_SQL),
     (catalog.price_per_sqft_by_zipcode, market.PRICE_PER_SQFT_BY_ZIPCODE_SQL),
     (catalog.repeat_sale_appreciation, market.REPEAT_SALE_APPRECIATION_SQL),
+    (catalog.stale_file_alerts, quality.STALE_FILE_ALERTS_SQL),
+    (catalog.zipcode_sale_velocity, market.ZIPCODE_SALE_VELOCITY_SQL),
 ]
 
 

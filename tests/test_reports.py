@@ -102,3 +102,10 @@ def test_report_plan_is_pruned_and_has_one_exchange(spark, small_dir):
     assert "ReadSchema: struct<id:string,price:string,zipcode:string>" in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_view_scores_of_any_number(spark):
+    lines = spark.createDataFrame([("No", 1.0, "label 10500"), ("No", 3.0, "label 500"), ("No", None, "unknown")],
+                                  "waterfront string, price double, view string")
+    scores = spark.range(10_001).selectExpr("concat('label ', id + 500) AS view", "CAST(id AS INT) AS score")
+    assert [tuple(r) for r in reports.waterfront_summary(lines, scores).collect()] == [("No", 2.0, 3, 5000.0)]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from estatelens.operators import cleaning, history, reports
@@ -107,6 +108,30 @@ def test_merge_equals_corrections_and_is_idempotent(spark, tmp_path, odd_dir):
     assert merge_job.committed_versions(spark, table) == versions
 
 
+@pytest.mark.parametrize("stop", ["before it is ready", "while months are replaced", "before the commit"])
+def test_merge_survives_a_stop(spark, tmp_path, monkeypatch, stop):
+    table, files = str(tmp_path / "current"), feed_rows()
+    lines = cleaning.type_sale_lines(spark.createDataFrame([r for f in files for r in f], RAW_SALE_SCHEMA))
+    merge_job.merge_sale_files(spark, lines.where("src_file = 'f1.csv'"), table)
+    touch = merge_job.fs.touch
+
+    def stopped(session, path):
+        if stop == "before it is ready" or "/_commits/" in path:
+            if stop == "while months are replaced":  # Spark removes a month before it moves the new one in
+                os.rename(f"{table}/data/sale_month=2023-01-01", str(tmp_path / "removed"))
+            raise KeyboardInterrupt
+        touch(session, path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge_job.fs, "touch", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            merge_job.merge_sale_files(spark, lines.where("src_file = 'f2.csv'"), table)
+    merge_job.merge_sale_files(spark, lines, table)
+    expected = history.corrected_sales(lines).drop("lines")
+    assert sorted(merge_job.current_sales(spark, table).collect(), key=repr) == sorted(expected.collect(), key=repr)
+    assert merge_job.merged_files(spark, table).count() == 3
+
+
 def test_csv_landing_files(spark, tmp_path):
     # Made-up delivered files: each starts with its header line and is read without a header.
     inbox = tmp_path / "csv_inbox"
