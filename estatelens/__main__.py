@@ -1,16 +1,17 @@
 """Command-line entry: run a job against feed files.
 
-    python -m estatelens refresh-reports SOURCE DEST
-    python -m estatelens validate-feed SOURCE
+    python -m estatelens refresh-reports SOURCE DEST [--format csv|parquet]
+    python -m estatelens validate-feed SOURCE [--format csv|parquet]
     python -m estatelens train-model SOURCE METRICS_FILE [--predictions PATH] [--model PATH]
-                                     [--exact-split | --train-only]
+                                     [--exact-split | --train-only] [--format csv|parquet]
     python -m estatelens score-sales SALES_SOURCE OUTPUT (--model PATH | --training SOURCE)
-    python -m estatelens merge-sales SOURCE TABLE
+                                     [--format csv|parquet]
+    python -m estatelens merge-sales SOURCE TABLE [--format csv|parquet]
     python -m estatelens stream-reports INBOX DEST CHECKPOINT [--once] [--format csv|parquet]
     python -m estatelens stream-ingest INBOX TARGET QUARANTINE CHECKPOINT [--once] [--format csv|parquet]
 
-SOURCE is a Parquet table of delivered text (``.parquet``) or a folder of
-headerless CSV files.  With spark-submit, pass this module as the application;
+SOURCE is a Parquet table of delivered text or, with ``--format csv``, a folder of
+delivered CSV files.  With spark-submit, pass this module as the application;
 the session comes from the submitting environment.
 """
 
@@ -26,9 +27,9 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("estatelens").getOrCreate()
 
 
-def _training(spark: SparkSession, path: str):
+def _training(spark: SparkSession, path: str, fmt: str):
     from estatelens.sources.feeds import scan_csv_header
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else scan_csv_header(spark, path)
+    return spark.read.parquet(path) if fmt == "parquet" else scan_csv_header(spark, path)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -69,19 +70,21 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("checkpoint")
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
     p.add_argument("--format", choices=("csv", "parquet"), default="csv", help="landing file format")
+    for name in ("refresh-reports", "validate-feed", "train-model", "score-sales", "merge-sales"):
+        sub.choices[name].add_argument("--format", choices=("csv", "parquet"), default="parquet", help="feed format")
     args = parser.parse_args(argv)
 
     spark = _session()
     if args.command == "refresh-reports":
         from estatelens.plans.reports_job import refresh_reports
-        refresh_reports(spark, args.source, args.dest).show(truncate=False)
+        refresh_reports(spark, args.source, args.dest, args.format).show(truncate=False)
     elif args.command == "validate-feed":
         from estatelens.plans.reports_job import validate_sale_feed
-        validate_sale_feed(spark, args.source).show()
+        validate_sale_feed(spark, args.source, args.format).show()
     elif args.command == "train-model":
         from estatelens.plans import model_job
         from estatelens.sinks import write_metrics
-        raw = _training(spark, args.source)
+        raw = _training(spark, args.source, args.format)
         run = (model_job.train_price_model_train_only_fit(raw) if args.train_only
                else model_job.train_price_model(raw, exact=args.exact_split))
         if args.predictions:
@@ -95,14 +98,14 @@ def main(argv: list[str] | None = None) -> int:
         from estatelens.plans import model_job
         from estatelens.plans.reports_job import read_feed
         model = (model_job.load_model(spark, args.model) if args.model
-                 else model_job.train_price_model(_training(spark, args.training)).model)
-        scored = model_job.score_sale_lines(model, type_sale_lines(read_feed(spark, args.sales_source)))
+                 else model_job.train_price_model(_training(spark, args.training, args.format)).model)
+        scored = model_job.score_sale_lines(model, type_sale_lines(read_feed(spark, args.sales_source, args.format)))
         scored.write.mode("overwrite").parquet(args.output)
     elif args.command == "merge-sales":
         from estatelens.operators.cleaning import type_sale_lines
         from estatelens.plans import merge_job
         from estatelens.plans.reports_job import read_feed
-        n = merge_job.merge_sale_files(spark, type_sale_lines(read_feed(spark, args.source)), args.table)
+        n = merge_job.merge_sale_files(spark, type_sale_lines(read_feed(spark, args.source, args.format)), args.table)
         print(f"merged {n} files")
     elif args.command in ("stream-reports", "stream-ingest"):
         from estatelens import streaming

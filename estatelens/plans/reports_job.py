@@ -18,15 +18,21 @@ from estatelens.sources.validation import (
 )
 
 
-def read_feed(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The report feed at ``path``: a Parquet table of text fields, or headerless CSV files."""
-    fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
+def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The report feed at ``path``: a Parquet table of text fields, or with ``csv`` headerless delivered files.
+
+    Of CSV files, ``src_file`` is the path and ``received_at`` the modification time.
+    """
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return scan_csv_positional(spark, path, header=False, names=SALE_FIELDS)
+    if fmt != "csv":
+        raise ValueError(f"unknown feed format: {fmt}")
+    return scan_csv_positional(spark, path, header=False, names=SALE_FIELDS).select(
+        *SALE_FIELDS, F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))
 
 
-def validate_sale_feed(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def validate_sale_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Check a report feed before reporting; returns one row ``(lines, priced)``.
 
     Raises :class:`MissingSourceError` when ``path`` does not exist,
@@ -42,7 +48,7 @@ def validate_sale_feed(spark: SparkSession, path: str, fmt: str | None = None) -
     return spark.createDataFrame([(int(row["lines"]), int(row["priced"]))], "lines bigint, priced bigint")
 
 
-def check_source(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def check_source(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raise on a missing source or one without a price field; return the raw feed (no scan yet)."""
     require_source(spark, path)
     raw = read_feed(spark, path, fmt)
@@ -51,7 +57,7 @@ def check_source(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     return raw
 
 
-def refresh_reports(spark: SparkSession, source: str, dest: str, fmt: str | None = None,
+def refresh_reports(spark: SparkSession, source: str, dest: str, fmt: str = "parquet",
                     view_scores=None) -> DataFrame:
     """Recompute the four market reports from ``source`` and publish them in ``dest``.
 

@@ -49,8 +49,12 @@ def scan_csv_positional(spark: SparkSession, path: str, header: bool = False,
     the quote and the escape character, as in the delivered files.  With
     ``header=False`` a file's header line becomes an ordinary row, which is how
     the report feed is delivered and why typing drops rows whose id is ``id``.
+
+    Binding by position would silently shift fields where one is absent, so a first
+    line with another number of fields raises an error.
     """
     names = list(names)
+    name_columns(spark.read.option("quote", '"').option("escape", '"').csv(path), names)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return (spark.read.schema(schema)
             .option("header", header).option("quote", '"').option("escape", '"')
@@ -89,5 +93,6 @@ def name_columns(df: DataFrame, names: Iterable[str] = SALE_FIELDS) -> DataFrame
     """Give positional columns (``_c0``, ``_c1``, ...) their names; the count must match."""
     names = list(names)
     if len(df.columns) != len(names):
-        raise ValueError(f"expected {len(names)} columns, found {len(df.columns)}")
+        from estatelens.sources.validation import MissingColumnError
+        raise MissingColumnError(f"expected {len(names)} columns, found {len(df.columns)}")
     return df.toDF(*names)

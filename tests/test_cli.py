@@ -2,7 +2,11 @@
 
 import os
 
+import pytest
+
 from estatelens.__main__ import main
+from estatelens.plans import merge_job
+from estatelens.sources.validation import MissingColumnError
 
 
 def test_cli_jobs(spark, small_dir, tmp_path, capsys):
@@ -38,3 +42,19 @@ def test_cli_streams_over_csv_landing_files(spark, tmp_path):
     assert [(r.id, r.price) for r in spark.read.parquet(str(target)).collect()] == [(7, 250000.0)]
     assert main(["stream-reports", str(inbox), str(tmp_path / "reports"), str(tmp_path / "ck2"), "--once"]) == 0
     assert len([f for f in os.listdir(tmp_path / "reports") if f.endswith("_final.csv")]) == 4
+
+
+def test_cli_merges_csv_files(spark, tmp_path):
+    # Made-up delivered files; the second corrects a price, the third lacks the price field.
+    feed, table = tmp_path / "feed", tmp_path / "current"
+    feed.mkdir()
+    for day, price in enumerate(['"250,000"', "260000"]):
+        file = feed / f"sales_{day}.csv"
+        file.write_text(f"7,20230101T000000,{price},3,2,1500,5000,1,No,No View,Good,7,1990,01478,47.5,-122.2\n")
+        os.utime(file, (1_700_000_000 + day, 1_700_000_000 + day))
+    assert main(["merge-sales", str(feed), str(table), "--format", "csv"]) == 0
+    assert [(r.id, r.price) for r in merge_job.current_sales(spark, str(table)).collect()] == [(7, 260000.0)]
+    short = tmp_path / "short.csv"
+    short.write_text("7,20230101T000000,3,2,1500,5000,1,No,No View,Good,7,1990,01478,47.5,-122.2\n")
+    with pytest.raises(MissingColumnError):
+        main(["refresh-reports", str(short), str(tmp_path / "reports"), "--format", "csv"])

@@ -86,7 +86,7 @@ def test_feed_checks_raise_distinct_errors(spark, tmp_path, small_dir):
     header_only.write_text("id,date,price,bedrooms,bathrooms,sqft_living,sqft_lot,floors,waterfront,view,"
                            "condition,grade,yr_built,zipcode,lat,long\n")
     with pytest.raises(EmptySourceError):
-        reports_job.validate_sale_feed(spark, str(header_only))
+        reports_job.validate_sale_feed(spark, str(header_only), "csv")
     no_price = tmp_path / "no_price.parquet"
     spark.createDataFrame([("1",)], "id string").write.parquet(str(no_price))
     with pytest.raises(MissingColumnError):
