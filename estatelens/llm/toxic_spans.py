@@ -175,11 +175,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> Tagger:
     """Train on a bounded sample of the labelled documents that are not held out."""
-    known = (docs.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text")
-             .join(labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-                   .select("doc_id", (F.col("toxic") == 1).alias("toxic")), "doc_id"))
-    order = F.xxhash64("doc_id")
-    sample = [known.where(where).orderBy(order).limit(size).select("text", "toxic").toArrow()
+    marked = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+              .select("doc_id", (F.col("toxic") == 1).alias("toxic")))
+    texts = docs.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text")
+    known, order = texts.select("doc_id").join(marked, "doc_id").distinct(), F.xxhash64("doc_id")
+    # Chosen by id alone, so that no text is shuffled but those of the sample; it is small enough to broadcast.
+    sample = [texts.join(F.broadcast(known.where(where).orderBy(order).limit(size)), "doc_id").orderBy(order)
+              .select("text", "toxic").toArrow()
               for where, size in (("toxic", SAMPLE_TOXIC), ("NOT toxic", SAMPLE_OTHER))]
     rows = pa.concat_tables(sample)
     tagger = train(rows["text"].to_pylist(), np.array(rows["toxic"].to_pylist(), bool))
