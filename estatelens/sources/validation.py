@@ -19,7 +19,7 @@ class EmptySourceError(FeedError):
     """The source exists but holds no data lines."""
 
 
-class MissingColumnError(FeedError):
+class MissingColumnError(FeedError, ValueError):
     """A required column is absent."""
 
 
