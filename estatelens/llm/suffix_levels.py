@@ -221,21 +221,34 @@ def _compared(keyed: DataFrame, to_compare: BitFilter) -> DataFrame:
 _CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def _cut(text: bytes, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
+def _character_start(text: bytes, at: int, step: int) -> int:
+    """The closest place before (step -1) or after (1) ``at``, or itself, that divides no character."""
+    while at < len(text) and text[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def _cut(text: bytes, spans: list[dict] | None, whole_characters: bool = False) -> tuple[int, int, int, bytes]:
     kept, at, number = [], 0, 0
     for span in spans or ():
-        if span["begin"] > at or not number:
-            kept.append(text[at:span["begin"]])
+        begin, end = span["begin"], span["end"]
+        if whole_characters:
+            begin, end = _character_start(text, begin, -1), _character_start(text, end, 1)
+        if begin > at or not number:
+            kept.append(text[at:begin])
             number += 1
-        at = max(at, span["end"])
+        at = max(at, end)
     kept.append(text[at:])
     left = b"".join(kept)
     return len(text), len(text) - len(left), number, left
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """All documents and columns, with a struct ``cut``: bytes, bytes removed, ranges removed, and the bytes kept.
 
+    A passage can end inside a character.  With ``whole_characters`` all of that
+    character is removed, so that the bytes kept are text.
+
     A null text is empty.  Rows that repeat an id are documents of their own, so a
     repeated row is a copy like any other.
     """
@@ -245,7 +258,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         names = fields.names
-        return pa.array([dict(zip(names, _cut((text.as_py() or "").encode(), own.as_py())))
+        return pa.array([dict(zip(names, _cut((text.as_py() or "").encode(), own.as_py(), whole_characters)))
                          for text, own in zip(texts, spans)], fields)
 
     key: Column = F.xxhash64("doc_id", "text").alias("doc_key")
