@@ -3,8 +3,9 @@
 Two histograms describe a document: its characters by class, and its words over the
 common words of the languages (all others share a bin).  Both are compared, by
 Jensen-Shannon distance, with what is typical of each language in the whole corpus; a
-document is judged by the language it is closest to, whatever it is labelled.  Short
-documents have uneven histograms by chance, so each comparison needs a least length.
+document is judged by the language it is closest to, whatever it is labelled.  Only
+where too few documents have its label to say what is typical, it is not compared.
+Short documents have uneven histograms by chance, so each comparison needs a least length.
 
 Plain counts come first: documents of very few words and documents that mostly
 repeat themselves fail without a comparison.
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ COMMON_WORDS = (
 WORDS_NEEDED = 10
 REPEATED_PERCENT = 20
 SHINGLE_WORDS = 5
+REFERENCE_DOCUMENTS = 20  # fewer give no stable median
 
 # Character classes by byte: lower case, upper case, digits, white space, sentence marks, exclamation and question
 # marks, symbols, other ASCII, and the bytes of all other characters.
@@ -113,8 +116,8 @@ def language_references(docs: DataFrame, common: Sequence[str] = COMMON_WORDS,
 
     All documents labelled with the language and of ``words_needed`` words or more
     count alike, so neither junk nor a few huge documents shift the medians.  Shares
-    are counted in steps of their square root.  Labels on less than a thousandth of
-    these documents are left out, so there are at most a thousand references.
+    are counted in steps of their square root.  Labels on fewer than
+    ``REFERENCE_DOCUMENTS`` of these documents have no reference, whatever their share.
     """
     hashes = _common_word_hashes(common)
     size = _N_CLASSES + len(hashes) + 1
@@ -142,8 +145,7 @@ def language_references(docs: DataFrame, common: Sequence[str] = COMMON_WORDS,
                .agg(F.expr("percentile(step, 0.5, n)").alias("step"), F.sum("n").alias("documents"))
                .groupBy("lang").agg(F.max("documents").alias("documents"),
                                     F.array_sort(F.collect_list(F.struct("bin", "step"))).alias("bins")))
-    total = medians.agg(F.sum("documents").alias("all_documents"))
-    kept = medians.crossJoin(F.broadcast(total)).where("documents * 1000 >= all_documents")
+    kept = medians.where(F.col("documents") >= REFERENCE_DOCUMENTS)
     return {row["lang"]: [(b["step"] / _SHARE_STEPS) ** 2 for b in row["bins"]]
             for row in kept.select("lang", "bins").collect()}
 
@@ -180,17 +182,17 @@ _FIELDS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_
            "base_failed": "boolean", "kept": "boolean"}
 
 
-def quality(text: Column | str, references: Mapping[str, Sequence[float]], limits: Limits = Limits(),
-            common: Sequence[str] = COMMON_WORDS) -> Column:
+def quality(text: Column | str, lang: Column | str, references: Mapping[str, Sequence[float]],
+            limits: Limits = Limits(), common: Sequence[str] = COMMON_WORDS) -> Column:
     """A struct of counts, distances from the closest language, and the verdict ``kept``.
 
-    A null text is empty and fails for its length.  Without references only the
-    plain counts decide.
+    A null text is empty and fails for its length.  Without references, or with a label
+    that has none, only the plain counts decide.  Unlabelled documents are compared.
     """
     hashes = _common_word_hashes(common)
     known = np.array(list(references.values()), float).reshape(-1, _N_CLASSES + len(hashes) + 1)
 
-    def judge(texts: ta.Texts) -> list[np.ndarray]:
+    def judge(texts: ta.Texts, comparable: np.ndarray) -> list[np.ndarray]:
         found = ta.words(texts)
         n_words, repeated = np.diff(found.firsts), _repeated_words(texts, found)
         counts = histograms(texts, found, hashes)
@@ -207,21 +209,23 @@ def quality(text: Column | str, references: Mapping[str, Sequence[float]], limit
         raw = texts.data.tobytes()
         lines = [_repeated_lines(raw[a:b]) for a, b in zip(texts.bounds[:-1], texts.bounds[1:])]
         return [n_words, _per_text(_IN_WORD[texts.data], texts.bounds), _per_text(_SYMBOLS[texts.data], texts.bounds),
-                np.array(lines, np.int64), repeated, by_class, by_word, failed, ~failed & ~strange]
+                np.array(lines, np.int64), repeated, by_class, by_word, failed, ~failed & ~(strange & comparable)]
 
     types = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()))
-    def measure(texts: pa.Array) -> pa.Array:
-        parts = [judge(some) for some in ta.slices(texts)]
+    def measure(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        referenced = pc.is_in(languages, value_set=pa.array([*references, None], languages.type))
+        comparable = referenced.to_numpy(zero_copy_only=False)
+        parts = [judge(some, comparable[some.row:some.row + len(some)]) for some in ta.slices(texts)]
         columns = [np.concatenate(column) for column in zip(*parts)] if parts else [[]] * len(_FIELDS)
         return pa.StructArray.from_arrays([pa.array(c, types[kind]) for c, kind in zip(columns, _FIELDS.values())],
                                           names=list(_FIELDS))
 
-    return measure(text)
+    return measure(text, lang)
 
 
 def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Every document's id, counts and verdict; documents that repeat an id stay separate rows."""
-    return docs.select("doc_id", quality("text", language_references(docs), limits).alias("found")).select(
+    return docs.select("doc_id", quality("text", "lang", language_references(docs), limits).alias("found")).select(
         "doc_id", "found.*")
