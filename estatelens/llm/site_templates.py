@@ -111,14 +111,19 @@ class Page:
                 return inside
         return [not out for out in furniture]
 
-    def furniture(self) -> list[bool]:
-        """For each element, whether it is or lies in a menu, form, advert and the like."""
-        holds_article, in_article, out = [False] * len(self.elements), [False], [False]
+    def holds_article(self) -> list[bool]:
+        """For each element, whether an article or main element lies in it."""
+        holds = [False] * len(self.elements)
         for name, _, parent, _, _ in self.elements:
             if name in ("article", "main"):
-                while not holds_article[parent]:
-                    holds_article[parent] = True
+                while not holds[parent]:
+                    holds[parent] = True
                     parent = self.elements[parent][2]
+        return holds
+
+    def furniture(self) -> list[bool]:
+        """For each element, whether it is or lies in a menu, form, advert and the like."""
+        holds_article, in_article, out = self.holds_article(), [False], [False]
         for number, (name, attributes, parent, _, _) in enumerate(self.elements[1:], 1):
             in_article.append(in_article[parent] or name == "article")
             named = name in FURNITURE_ELEMENTS or name in RAW or name == "header" and not in_article[parent]
@@ -130,11 +135,11 @@ class Page:
 
     def hashes(self) -> dict[int, int]:
         """The hash of each element that could be part of a template."""
-        found, in_article = {}, [False]
+        found, in_article, holds_article = {}, [False], self.holds_article()
         for number, (name, _, parent, start, end) in enumerate(self.elements[1:], 1):
             in_article.append(in_article[parent] or name in ("article", "main"))
             if name not in INLINE and name not in ("head", "body", "article", "main") and name not in RAW \
-                    and not (in_article[parent] and name in PROSE):
+                    and not holds_article[number] and not (in_article[parent] and name in PROSE):
                 found[number] = xxhash.xxh3_64_intdigest(self.source[start:end].encode("utf-8", "replace")) - (1 << 63)
         return found
 
@@ -162,18 +167,21 @@ def host(url: Column | str) -> Column:
 def templates_of_hosts(pages: DataFrame, min_pages: int = 5, min_percent: int = 5) -> DataFrame:
     """Per host the hashes of elements on ``min_pages`` pages or more that are also ``min_percent`` of its pages.
 
+    Copies of a page count once, since all of their elements recur.
     A host has at most 100 / ``min_percent`` times as many of them as an average page has elements.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [list({*Page(source or "").hashes().values()}) for source in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
-                                             ["host", "elements"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.list_(pa.int64()))],
+                                             ["host", "source", "elements"])
 
-    per_page = pages.select(host("url").alias("host"), "html").mapInArrow(read, "host string, elements array<long>")
+    per_page = pages.select(host("url").alias("host"), "html", F.xxhash64("html").alias("source")).mapInArrow(
+        read, "host string, source long, elements array<long>")
     # A null element stands for the page itself, so that one count serves both.
-    counts = (per_page.select("host", F.explode(F.array_append("elements", F.lit(None).cast("long"))).alias("element"))
-              .groupBy("host", "element").count())
+    counts = (per_page.select("host", "source",
+                              F.explode(F.array_append("elements", F.lit(None).cast("long"))).alias("element"))
+              .distinct().groupBy("host", "element").count())
     sizes = counts.where("element IS NULL").select("host", F.col("count").alias("pages"))
     return (counts.where(F.col("element").isNotNull() & (F.col("count") >= min_pages)).join(sizes, "host")
             .where(F.col("count") * 100 >= F.col("pages") * min_percent)
