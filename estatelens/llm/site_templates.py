@@ -1,7 +1,7 @@
 """Extract the main text of web pages, without what a site repeats on its pages.
 
 Each element outside the prose of an article is hashed with all it contains.  Spark
-counts on how many pages of the same host a hash occurs; elements that recur on many
+counts on how many pages of the same host a hash occurs; elements that recur on several
 are the site's template and are deleted, whatever their names.  Elements that say
 what they are (``nav``, ``form``, class ``cookie-notice``, ...) go as well, since
 menus and adverts can differ from page to page.
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from .bit_filter import BitFilter
 from .scratch import Scratch
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
@@ -164,28 +165,36 @@ def host(url: Column | str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")))
 
 
-def templates_of_hosts(pages: DataFrame, min_pages: int = 5, min_percent: int = 5) -> DataFrame:
-    """Per host the hashes of elements on ``min_pages`` pages or more that are also ``min_percent`` of its pages.
+def templates_of_pages(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """Per ``source`` the hashes of elements of its main part that recur on the host; sources without any are left out.
 
-    Copies of a page count once, since all of their elements recur.
-    A host has at most 100 / ``min_percent`` times as many of them as an average page has elements.
+    ``pages`` has the columns ``host``, ``source`` (a key of host and HTML) and ``html``.
+    An element recurs if ``min_pages`` different pages have it, however many the host
+    has.  Copies of a page count once, since all of their elements recur.
     """
+    schema = "host long, source long, element long, in_main boolean"
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list({*Page(source or "").hashes().values()}) for source in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.list_(pa.int64()))],
-                                             ["host", "source", "elements"])
-
-    per_page = pages.select(host("url").alias("host"), "html", F.xxhash64("html").alias("source")).mapInArrow(
-        read, "host string, source long, elements array<long>")
-    # A null element stands for the page itself, so that one count serves both.
-    counts = (per_page.select("host", "source",
-                              F.explode(F.array_append("elements", F.lit(None).cast("long"))).alias("element"))
-              .distinct().groupBy("host", "element").count())
-    sizes = counts.where("element IS NULL").select("host", F.col("count").alias("pages"))
-    return (counts.where(F.col("element").isNotNull() & (F.col("count") >= min_pages)).join(sizes, "host")
-            .where(F.col("count") * 100 >= F.col("pages") * min_percent)
-            .groupBy("host").agg(F.collect_list("element").alias("templates")))
+            rows, elements, in_main = [], [], []
+            for row, html_source in enumerate(batch.column(2).to_pylist()):
+                page = Page(html_source or "")
+                main, found = page.roots(), {}
+                for number, element in page.hashes().items():
+                    found[element] = found.get(element, False) or main[number]
+                rows += [row] * len(found)
+                elements += found
+                in_main += found.values()
+            keys = [batch.column(column).take(pa.array(rows, pa.int64())) for column in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(elements, pa.int64()), pa.array(in_main, pa.bool_())],
+                                             ["host", "source", "element", "in_main"])
+
+    on_pages = Scratch(pages.sparkSession, "page-elements").keep(
+        pages.select(F.xxhash64("host").alias("host"), "source", "html").mapInArrow(read, schema)).distinct()
+    templates = (on_pages.groupBy("host", "element").agg(F.count("*").alias("pages"), F.max("in_main").alias("in_main"))
+                 .where(F.col("in_main") & (F.col("pages") >= min_pages)).select("host", "element"))
+    return (on_pages.where("in_main").join(templates, ["host", "element"])
+            .groupBy("source").agg(F.collect_list("element").alias("templates")))
 
 
 @F.arrow_udf(StringType())
@@ -200,8 +209,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     A null source is empty.  Pages without an address count as one host.  Pages that
     repeat an id stay separate rows.
     """
-    # As a written table the templates have a known size, by which Spark chooses the join.
-    templates = Scratch(pages.sparkSession, "site-templates").keep(templates_of_hosts(pages))
-    return (pages.select("page_id", "url", "html", host("url").alias("host")).join(templates, "host", "left")
-            .select("page_id", "url", _main_text("html", "templates").alias("text"))
+    keyed = (pages.select("page_id", "url", "html", host("url").alias("host"))
+             .withColumn("source", F.xxhash64("host", "html")))
+    templates = Scratch(pages.sparkSession, "site-templates").keep(templates_of_pages(keyed))
+    touched = BitFilter.of(templates.select("source")).column("source")
+    # Only pages that may lose something are shuffled.
+    joined = keyed.where(touched).join(templates, "source", "left").select("page_id", "url", "html", "templates")
+    whole = keyed.where(~touched).select("page_id", "url", "html", F.lit(None).cast("array<long>").alias("templates"))
+    return (joined.union(whole).select("page_id", "url", _main_text("html", "templates").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
