@@ -3,8 +3,9 @@
 A rule such as ``example.com/en/`` fits its host and every subdomain, if the path
 starts with the rule's.  Of several, the longest decides (of equally long ones, that
 with the longer host).  Addresses without a rule are searched for vocabulary terms:
-one strict term, or two different soft terms, blocks.  A term counts only between
-characters other than letters and digits, so ``sussex`` holds no ``sex``.
+one strict term, or two different soft terms, blocks.  Soft terms count only in host and
+path, since a query such as ``?ref=x`` says little of the page.  A term counts only
+between characters other than letters and digits, so ``sussex`` holds no ``sex``.
 """
 
 from __future__ import annotations
@@ -64,19 +65,19 @@ class UrlJudge:
             host = host.partition(".")[2]
         return best
 
-    def hits(self, address: str) -> tuple[int, int]:
-        """Numbers of different strict and soft terms."""
+    def hits(self, address: str, soft_end: int) -> tuple[int, int]:
+        """Numbers of different strict terms, and of different soft terms before ``soft_end``."""
         found = set()
         for last, (strictness, term) in self.terms.iter(address) if len(self.terms) else ():
             before = address[last - len(term):last - len(term) + 1] if last >= len(term) else ""
-            if not before.isalnum() and not address[last + 1:last + 2].isalnum():
+            if (strictness or last < soft_end) and not before.isalnum() and not address[last + 1:last + 2].isalnum():
                 found.add((strictness, term))
         strict = sum(strictness for strictness, _ in found)
         return strict, len(found) - strict
 
     def __call__(self, url: str | None) -> dict:
         host, path = split_url(url)
-        strict, soft = self.hits(f"{host}{path}".lower())
+        strict, soft = self.hits((url or "").partition("://")[2].lower(), len(f"{host}{path}".lower()))
         rule, verdict = self.rule(host, path) or (None, "block" if strict or soft >= self.soft_limit else "allow")
         return {"host": host, "path": path, "rule": rule, "verdict": verdict,
                 "strict_terms": strict, "soft_terms": soft}
