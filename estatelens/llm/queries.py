@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import (decontamination, lsh_forest, packing, quality_rules, site_templates, suffix_levels, token_counts,
-               toxic_spans, url_filter, warc)
+from . import (decontamination, lsh_forest, packing, piece_merges, quality_rules, site_templates, suffix_levels,
+               token_counts, toxic_spans, url_filter, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and toxic spans of every document."""
     return toxic_spans.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    return piece_merges.digests(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
