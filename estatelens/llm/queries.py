@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import (decontamination, lsh_forest, packing, piece_merges, quality_rules, site_templates, suffix_levels,
-               token_counts, toxic_spans, url_filter, warc)
+from . import (decontamination, lsh_forest, packing, piece_merges, quality_rules, ranked_search, site_templates,
+               suffix_levels, token_counts, toxic_spans, url_filter, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     return piece_merges.digests(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -66,12 +66,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def words(texts: Texts) -> Words:
+def words(texts: Texts, breaks: np.ndarray = IS_SPACE) -> Words:
+    """All runs of bytes that are no ``breaks`` (a flag for each of the 256 bytes)."""
     bounds, data = texts.bounds, texts.data
     if not len(data):
         nothing = np.zeros(0, np.int64)
         return Words(nothing, nothing, np.zeros(len(bounds), np.int64))
-    solid = ~IS_SPACE[data]
+    solid = ~breaks[data]
     before, after = np.zeros_like(solid), np.zeros_like(solid)
     before[1:], after[:-1] = solid[:-1], solid[1:]
     before[bounds[bounds < len(data)]] = False
