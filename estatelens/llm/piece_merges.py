@@ -17,13 +17,13 @@ the merged one.  Otherwise it merges the leftmost only, as the library does.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from . import text_arrays as ta
 
@@ -254,41 +254,26 @@ def load_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def piece_ids(text: Column | str, model_file: str) -> Column:
-    """The ids of a text, as the sentencepiece library gives them without begin and end; none for null."""
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        model, ids, counts = load_model(model_file), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for some in ta.slices(texts):
-            found, number = model.encode(some)
-            ids.append(found.astype(np.int32))
-            counts.append(number)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
-                                        pa.array(np.concatenate(ids)))
-
-    return encode(text)
-
-
-def decoded_text(ids: Column | str, model_file: str) -> Column:
-    """The text that an array of ids stands for; bytes that form no character become U+FFFD."""
-    @F.arrow_udf(StringType())
-    def decode(lists: pa.Array) -> pa.Array:
-        model = load_model(model_file)
-        filled = lists if not lists.null_count else pa.array([own or [] for own in lists.to_pylist()], lists.type)
-        bounds = filled.offsets.to_numpy().astype(np.int64)
-        return pa.array(model.decode(filled.values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0]), pa.string())
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """Per row of documents its id, ids of pieces, and the text that these decode to.
+    """Per row of documents its id, the ids of its pieces, and the text that these decode to.
 
-    A null text is an empty one, which has no ids.  Each row stands for itself, also where
-    an id is missing or repeated.
+    The ids are those of the sentencepiece library without begin and end.  A null text is
+    an empty one, which has no ids.  Each row stands for itself, also where an id is
+    missing or repeated.
     """
-    encoded = docs.select("doc_id", piece_ids("text", model_file).alias("ids"))
-    return encoded.select("doc_id", "ids", decoded_text("ids", model_file).alias("decoded"))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model(model_file)
+        for batch in batches:
+            for texts in ta.slices(batch.column(1)):
+                ids, counts = model.encode(texts)
+                bounds = np.concatenate([[0], np.cumsum(counts)])
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(texts.row, len(texts)), lists, pa.array(model.decode(ids, bounds), pa.string())],
+                    ["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        read, "doc_id long, ids array<int>, decoded string")
 
 
 def digests(docs: DataFrame, model_file: str) -> DataFrame:
