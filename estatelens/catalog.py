@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from estatelens import sinks
 from estatelens.operators import cleaning, features, history, market, quality, quantiles, ranking, reports
-from estatelens.plans import merge_job, model_job, reports_job
+from estatelens.plans import intake_job, merge_job, model_job, reports_job
 from estatelens.schema import LABEL_FIELDS, MODEL_COLUMNS, REPORT_FILES
 from estatelens.session import work_folder
 from estatelens.sinks import read_metrics_lines, write_metrics
-from estatelens.sources import read_sale_feed, read_training_feed, read_view_scale, table_path
+from estatelens.sources import read_sale_feed, read_table, read_training_feed, read_view_scale, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,3 +352,17 @@ def repeat_sale_appreciation(spark: SparkSession, data_dir: str) -> DataFrame:
 def zipcode_sale_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Houses sold and the median days since their previous sale, per zipcode and month."""
     return market.zipcode_sale_velocity(_lines(spark, data_dir))
+
+
+# --- delivered files -----------------------------------------------------------
+
+def merge_sale_files(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Take the delivered CSV files into a table of current sales, and return it.
+
+    Refused files and quarantined lines lie beside it (``intake_job.refused_files``,
+    ``intake_job.quarantined_lines``).  Calling it again with the same ``table`` takes in
+    only files that came since.
+    """
+    table = table or work_folder(spark, "current_sales")
+    intake_job.take_in_files(spark, read_table(spark, data_dir, "sale_files"), table)
+    return merge_job.current_sales(spark, table)

@@ -11,7 +11,8 @@ Layout under the table folder::
 
     data/sale_month=<yyyy-MM-01>/   current sales, partitioned by month of sale
     _staging/<merge>/               the months that a merge rewrites, before they replace data/
-    _ledger/<merge>/                all files merged up to and with this merge: src_file, received_at
+    _ledger/<merge>/                the files of this merge, src_file and received_at; every so often all up to it
+    _side_<name>/<merge>/           what the merge set aside, such as damaged lines
     _ready/<merge>                  written once both are whole
     _commits/<merge>                written last; marks the merge as complete
 
@@ -30,6 +31,7 @@ was stopped before it was ready has changed nothing and is simply done anew.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ from estatelens.sinks import fs
 SALE_COLUMNS = "id bigint, date date, price double, received_at timestamp_ntz"
 LEDGER_COLUMNS = "src_file string, received_at timestamp_ntz"
 PARTITION = "sale_month"
+WHOLE_LEDGER_EVERY = 50  # merges between two ledgers that list all files so far; bounds how many are read
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
@@ -76,7 +79,16 @@ def merged_files(spark: SparkSession, table: str) -> DataFrame:
     merges = _marked(spark, f"{table}/_commits")
     if not merges:
         return spark.createDataFrame([], LEDGER_COLUMNS)
-    return spark.read.schema(LEDGER_COLUMNS).parquet(f"{table}/_ledger/{max(merges, key=_number)}")
+    whole = max(map(_number, merges)) // WHOLE_LEDGER_EVERY * WHOLE_LEDGER_EVERY
+    return (spark.read.schema(LEDGER_COLUMNS)
+            .parquet(*[f"{table}/_ledger/{m}" for m in merges if _number(m) >= whole]).distinct())
+
+
+def set_aside(spark: SparkSession, table: str, name: str, schema: str) -> DataFrame:
+    """The rows that committed merges have set aside under a name."""
+    paths = [f"{table}/_side_{name}/{merge}" for merge in _marked(spark, f"{table}/_commits")]
+    there = [path for path in paths if fs.exists(spark, path)]
+    return spark.read.schema(schema).parquet(*there) if there else spark.createDataFrame([], schema)
 
 
 def _winners(df: DataFrame) -> DataFrame:
@@ -100,21 +112,25 @@ def finish_stopped_merge(spark: SparkSession, table: str) -> None:
         _publish(spark, table, merge)
 
 
-def merge_sale_files(spark: SparkSession, lines: DataFrame, table: str) -> int:
+def merge_sale_files(spark: SparkSession, lines: DataFrame, table: str, files: DataFrame | None = None,
+                     aside: Mapping[str, DataFrame] | None = None) -> int:
     """Merge the typed lines of files not yet merged into ``table``; returns files merged.
 
     ``lines`` are typed report-feed lines with ``src_file`` and ``received_at``.
-    Lines without id or date are not sales and are left out.  One merge of a table
-    runs at a time.
+    Lines without id or date are not sales and are left out.  ``files`` lists all files
+    (``src_file``, ``received_at``) where some have no such line.  The tables ``aside`` are
+    kept with the merge, for :func:`set_aside`.  One merge of a table runs at a time.
     """
     finish_stopped_merge(spark, table)
     versions = committed_versions(spark, table)
-    merge = f"{versions[-1] + 1 if versions else 1}-{uuid.uuid4().hex}"
+    number = versions[-1] + 1 if versions else 1
+    merge = f"{number}-{uuid.uuid4().hex}"
     done = merged_files(spark, table)
     new = (lines.where(F.col("id").isNotNull() & F.col("date").isNotNull())
            .join(done.select("src_file"), on="src_file", how="left_anti")
            .select("src_file", "id", "date", "price", "received_at")).cache()
-    new_files = new.groupBy("src_file").agg(F.min("received_at").alias("received_at")).cache()
+    listed = new if files is None else files.join(done.select("src_file"), on="src_file", how="left_anti")
+    new_files = listed.groupBy("src_file").agg(F.min("received_at").alias("received_at")).cache()
     try:
         n_files = new_files.count()
         if n_files == 0:
@@ -128,7 +144,10 @@ def merge_sale_files(spark: SparkSession, lines: DataFrame, table: str) -> int:
                 fresh.select("id", "date", "price", "received_at"))).withColumn(PARTITION, month_start("date"))
         staging = f"{table}/_staging/{merge}"
         fresh.write.partitionBy(PARTITION).parquet(staging)
-        done.unionByName(new_files).write.parquet(f"{table}/_ledger/{merge}")
+        ledger = done.unionByName(new_files) if number % WHOLE_LEDGER_EVERY == 0 else new_files
+        ledger.write.parquet(f"{table}/_ledger/{merge}")
+        for name, rows in (aside or {}).items():
+            rows.write.parquet(f"{table}/_side_{name}/{merge}")
         fs.touch(spark, f"{table}/_ready/{merge}")
         _publish(spark, table, merge)
         fs.delete(spark, staging)

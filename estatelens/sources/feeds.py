@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.schema import MISSING_TOKENS, SALE_FIELDS
+from estatelens.sources.delivered import layout_fault, line_fields
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,25 +43,37 @@ def read_view_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv_positional(spark: SparkSession, path: str, header: bool = False,
-                        names: Iterable[str] = SALE_FIELDS) -> DataFrame:
+                        names: Iterable[str] = SALE_FIELDS, skip_damaged: bool = False) -> DataFrame:
     """Read comma-separated files and bind the fields to ``names`` by position.
 
-    Every field is read as text (no inference pass over the data); ``"`` is both
-    the quote and the escape character, as in the delivered files.  With
-    ``header=False`` a file's header line becomes an ordinary row, which is how
-    the report feed is delivered and why typing drops rows whose id is ``id``.
+    Every field is text; ``"`` is both the quote and the escape character, as in the
+    delivered files, whose fields hold no line breaks.  With ``header=False`` a file's
+    header line becomes an ordinary row, which is how the report feed is delivered and why
+    typing drops rows whose id is ``id``.
 
-    Binding by position would silently shift fields where one is absent, so a first
-    line with another number of fields raises an error.
+    Binding by position would silently shift fields where one is absent.  So reading stops
+    with an error that names the file at a header line of any file with other names or
+    another order, and at a line with another number of fields.  With ``skip_damaged`` such
+    lines, but not such headers, are left out.
     """
     names = list(names)
-    name_columns(spark.read.option("quote", '"').option("escape", '"').csv(path), names)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return (spark.read.schema(schema)
-            .option("header", header).option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    name_columns(spark.read.option("quote", '"').option("escape", '"').csv(path), names)  # tells at once, by one line
+    line = F.col("value")
+    is_header = F.translate(F.substring_index(line, ",", 1), '"', "") == names[0]
+    fields = line_fields(line, names)
+    fault = F.when(is_header, layout_fault(line, names))
+    if not skip_damaged:
+        fault = F.coalesce(fault, F.when(fields.isNull(), F.concat(F.lit("another number of fields in: "), line)))
+    stop = F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(": "), fault))
+    lines = spark.read.text(path).where(line != "")
+    if header:
+        lines = lines.where(~is_header | layout_fault(line, names).isNotNull())
+    checked = lines.select(F.when(fault.isNotNull(), stop.cast(_text_struct(names))).otherwise(fields).alias("fields"))
+    return checked.where("fields IS NOT NULL").select("fields.*")
+
+
+def _text_struct(names: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
 def scan_csv_header(spark: SparkSession, path: str, names: Iterable[str] = SALE_FIELDS,

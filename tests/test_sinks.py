@@ -109,6 +109,20 @@ def test_csv_readers(spark, tmp_path):
         scan_csv_header(spark, str(g), names=["id", "zipcode"])
 
 
+def test_positional_files_of_another_layout_are_refused(spark, tmp_path):
+    # Made-up deliveries: the second file lacks its price field, the third has two fields swapped.
+    names = ["id", "date", "price", "bedrooms"]
+    (tmp_path / "a.csv").write_text("id,date,price,bedrooms\n1,x,5,3\n2,y\n")
+    with pytest.raises(Exception, match="a.csv: another number of fields in: 2,y"):
+        scan_csv_positional(spark, str(tmp_path), names=names).collect()
+    skipping = scan_csv_positional(spark, str(tmp_path), header=True, names=names, skip_damaged=True)
+    assert [tuple(r) for r in skipping.collect()] == [("1", "x", "5", "3")]
+    for other, reason in (("id,date,bedrooms", "missing from the header: price"), ("id,price,date,bedrooms", "another order")):
+        (tmp_path / "b.csv").write_text(f"{other}\n2,y,3\n")
+        with pytest.raises(Exception, match=f"b.csv: .*{reason}"):
+            scan_csv_positional(spark, str(tmp_path), names=names, skip_damaged=True).collect()
+
+
 @pytest.mark.parametrize("failing_move", [0, 1])
 def test_interrupted_publishing_keeps_the_previous_reports(spark, tmp_path, monkeypatch, failing_move):
     old, new = (spark.createDataFrame([(value,)], "x string") for value in ("old", "new"))
