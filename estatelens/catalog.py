@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens import sinks
-from estatelens.operators import cleaning, features, history, market, quality, quantiles, ranking, reports
+from estatelens.operators import (cleaning, comparables, drift, features, history, market, price_index, quality,
+                                  quantiles, ranking, reports)
 from estatelens.plans import intake_job, merge_job, model_job, reports_job
 from estatelens.schema import LABEL_FIELDS, MODEL_COLUMNS, REPORT_FILES
 from estatelens.session import work_folder
@@ -366,3 +367,21 @@ def merge_sale_files(spark: SparkSession, data_dir: str, table: str | None = Non
     table = table or work_folder(spark, "current_sales")
     intake_job.take_in_files(spark, read_table(spark, data_dir, "sale_files"), table)
     return merge_job.current_sales(spark, table)
+
+
+# --- market value over place and time --------------------------------------------
+
+def comparable_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the median price of similar houses sold nearby in the 180 days before."""
+    return comparables.comparable_sale_prices(_lines(spark, data_dir))
+
+
+def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price index by month from consecutive sales of the same houses."""
+    return price_index.monthly_price_index(history.corrected_sales(_lines(spark, data_dir)))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scored sale lines have drifted from the rows that the price model learns from."""
+    trained = cleaning.type_training_rows(read_training_feed(spark, data_dir))
+    return drift.field_drift(trained, _lines(spark, data_dir))
