@@ -9,6 +9,8 @@ Jobs that write files place them in a fresh folder under the session's
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,7 +170,7 @@ def top_priced_sales(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
 # --- the model ---------------------------------------------------------------
 
 def _typed_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed model rows, spread and kept for the several passes of the model steps."""
+    """Typed model rows, written once for the several passes of the model steps."""
     return model_job.prepare_rows(read_training_feed(spark, data_dir))
 
 
@@ -180,7 +182,7 @@ def _prepared(spark: SparkSession, data_dir: str):
 
 def load_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed model-feed rows; an unreadable number stops the job."""
-    return cleaning.type_training_rows(model_job.spread(read_training_feed(spark, data_dir)), strict=True)
+    return cleaning.type_training_rows(read_training_feed(spark, data_dir), strict=True)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,3 +387,11 @@ def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the scored sale lines have drifted from the rows that the price model learns from."""
     trained = cleaning.type_training_rows(read_training_feed(spark, data_dir))
     return drift.field_drift(trained, _lines(spark, data_dir))
+
+
+BACKTEST_DAYS = tuple(dt.date(year, 1, 1) for year in (2022, 2023, 2024))
+
+
+def backtest_price_model(spark: SparkSession, data_dir: str, cut_offs=BACKTEST_DAYS) -> DataFrame:
+    """Error of the price model on the year after each cut-off day, trained on what was known then."""
+    return model_job.backtest_price_model(read_table(spark, data_dir, "house_training_dated"), cut_offs)

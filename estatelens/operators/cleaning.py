@@ -107,13 +107,13 @@ def training_field(name: str, strict: bool = True, tokens=MISSING_TOKENS, text:
     return value.alias(name)
 
 
-def type_training_rows(raw: DataFrame, strict: bool = True, tokens=MISSING_TOKENS) -> DataFrame:
+def type_training_rows(raw: DataFrame, strict: bool = True, tokens=MISSING_TOKENS, keep=()) -> DataFrame:
     """Typed model rows: missing tokens become null, money and areas lose ``$`` and ``,``.
 
     ``date`` and the label columns stay text.  With ``strict`` (the default) a
-    present but unreadable number stops the job with an error.
+    present but unreadable number stops the job with an error.  Columns to ``keep`` stay as they are.
     """
-    return raw.select([training_field(c, strict, tokens) for c in SALE_FIELDS])
+    return raw.select([training_field(c, strict, tokens) for c in SALE_FIELDS] + list(keep))
 
 
 # Typed report-feed lines in DuckDB SQL over a view named house_sales_raw.

@@ -1,26 +1,28 @@
 """Feature preparation for the price model.
 
-Every fitted quantity is small and bounded: label dictionaries (distinct
-labels), one median per column, one mean and deviation per feature.  They are
-computed with distributed aggregations and applied as literals or map
-literals, so applying them is a narrow projection with no join and no shuffle.
-A label dictionary too large to inline is applied with a join instead.
+Fitted medians, means and deviations are one number per column; they are applied as
+literals, in a narrow projection.  Label codes are a table, which Spark joins by broadcast
+as long as it is small.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.operators.quantiles import exact_quantiles
+from estatelens.operators.running import number_rows
 from estatelens.schema import FEATURES, LABEL, LABEL_FIELDS, MODEL_COLUMNS, NON_FEATURES
+from estatelens.session import work_folder
 
-# Largest label dictionary (all columns together) inlined into the plan as map literals.
-MAX_INLINE_LABELS = 50_000
+CODES = "column string, label string, code int"
+GRID = 500  # quantiles by which a median is bracketed
+SKETCH_ACCURACY = 10_000  # the sketch's rank error is one in so many
+MOST_INSIDE = 100_000  # a bracket that may hold more values is narrowed again before these are counted
 
 
 @dataclass
@@ -33,58 +35,32 @@ class LabelCodes:
 
     codes: DataFrame
     missing: dict[str, int]
-    inline: dict[str, dict[str, int]] | None = field(default=None)
 
 
 def fit_label_codes(df: DataFrame, cols: Sequence[str] = LABEL_FIELDS) -> LabelCodes:
     """Sort each column's distinct present labels by code point and number them from 0.
 
-    The distinct labels are found by one distributed aggregation.  When there
-    are at most ``MAX_INLINE_LABELS`` of them they are numbered on the driver
-    (code-point order of Python strings equals Spark's binary string order) and
-    inlined; otherwise a window numbers them and they are applied by a join.
+    The labels are numbered in ranges that are divided among tasks, whatever their number.
     """
-    cols = list(cols)
     cells = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("label"))
                                            for c in cols])).alias("x"))
              .select("x.*").where(F.col("label").isNotNull()).distinct())
-    few = cells.limit(MAX_INLINE_LABELS + 1).collect()
-    if len(few) <= MAX_INLINE_LABELS:
-        inline = {c: [] for c in cols}
-        for r in few:
-            inline[r["column"]].append(r["label"])
-        inline = {c: {label: i for i, label in enumerate(sorted(labels))} for c, labels in inline.items()}
-        rows = [(c, label, code) for c, m in inline.items() for label, code in m.items()]
-        codes = df.sparkSession.createDataFrame(rows, "column string, label string, code int")
-        return LabelCodes(codes, {c: len(m) for c, m in inline.items()}, inline)
-    w = Window.partitionBy("column").orderBy("label")
-    codes = cells.withColumn("code", (F.row_number().over(w) - 1).cast("int")).cache()
+    spark, path = df.sparkSession, work_folder(df.sparkSession, "label_codes")
+    number_rows(cells, ["column"], ["label"], "code").select(
+        "column", "label", F.col("code").cast("int").alias("code")).write.parquet(path)
+    codes = spark.read.schema(CODES).parquet(path)
     sizes = {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return LabelCodes(codes, {c: int(sizes.get(c, 0)) for c in cols}, None)
+    return LabelCodes(codes, {c: int(sizes.get(c, 0)) for c in cols})
 
 
 def apply_label_codes(df: DataFrame, fitted: LabelCodes) -> DataFrame:
     """Replace each label column by its integer code; missing or unseen labels take the missing code."""
-    cols = list(fitted.missing)
-    if fitted.inline is not None:
-        out = []
-        for c in df.columns:
-            if c in fitted.missing:
-                pairs = []
-                for k, v in sorted(fitted.inline[c].items()):
-                    pairs += [F.lit(k), F.lit(v)]
-                looked = F.try_element_at(F.create_map(*pairs), F.col(c)) if pairs else F.lit(None).cast("int")
-                out.append(F.coalesce(looked, F.lit(fitted.missing[c])).cast("int").alias(c))
-            else:
-                out.append(F.col(c))
-        return df.select(out)
-    for c in cols:
-        d = fitted.codes.where(F.col("column") == c).select(F.col("label").alias(f"_l_{c}"),
-                                                            F.col("code").alias(f"_c_{c}"))
-        df = (df.join(d, df[c] == d[f"_l_{c}"], "left")
-              .withColumn(c, F.coalesce(F.col(f"_c_{c}"), F.lit(fitted.missing[c])).cast("int"))
-              .drop(f"_l_{c}", f"_c_{c}"))
-    return df
+    out = df
+    for c in fitted.missing:
+        own = fitted.codes.where(F.col("column") == c).select(F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))
+        out = out.join(own, F.col(c) == F.col(f"_l_{c}"), "left")
+    return out.select([F.coalesce(f"_c_{c}", F.lit(fitted.missing[c])).cast("int").alias(c) if c in fitted.missing
+                       else F.col(c) for c in df.columns])
 
 
 def encode_categories(rows: DataFrame, cols: Sequence[str] = LABEL_FIELDS) -> tuple[DataFrame, LabelCodes]:
@@ -96,15 +72,82 @@ def encode_categories(rows: DataFrame, cols: Sequence[str] = LABEL_FIELDS) -> tu
 def column_medians(df: DataFrame, cols: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
     """Exact median of each column's present values (NaN missing), as one row of doubles.
 
-    The columns are unpivoted into ``(column, value)`` and the exact grouped
-    quantile operator runs once for all of them.
+    A first pass brackets all medians with sketches.  A second one counts, for all columns at
+    once, the rows below each bracket and the few different values inside it, which are enough to
+    find the median.  Only for columns of very many values are brackets narrowed once more in between.
     """
     cols = list(cols)
-    cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("x")
-    ).select("x.*")
-    med = exact_quantiles(cells, ["column"], "value", [0.5], ["median"])
-    return med.groupBy().agg(*[F.max(F.when(F.col("column") == c, F.col("median"))).alias(c) for c in cols])
+    present = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
+    brackets, sizes = _median_brackets(df, present)
+    medians = []
+    for c, n, found in zip(cols, sizes, _values_in_brackets(df, present, brackets)):
+        middle = [_at_rank(found, rank) for rank in ((n - 1) // 2, n // 2)] if n else [None, None]
+        if n and None in middle:  # the sketch was further off than it promises
+            middle = [exact_quantiles(df, [], c, [0.5], ["median"]).first()["median"]] * 2
+        medians.append((middle[0] + middle[1]) / 2 if n else None)
+    return df.sparkSession.createDataFrame([tuple(medians)], ", ".join(f"`{c}` double" for c in cols))
+
+
+def _median_brackets(df: DataFrame, present: list[Column]) -> tuple[list[tuple[float, float] | None], list[int]]:
+    """For each column two values between which its median lies, and how many values it has."""
+    grid = [i / GRID for i in range(GRID + 1)]
+    brackets: list[tuple[float, float] | None] = [None] * len(present)
+    before = math.inf
+    while True:
+        aggregates = []
+        for i, (v, bracket) in enumerate(zip(present, brackets)):
+            inside = v if bracket is None else F.when(v.between(*bracket), v)
+            below = F.lit(0) if bracket is None else F.count_if(v < bracket[0])
+            aggregates += [F.count(v).alias(f"n{i}"), below.alias(f"below{i}") if bracket else F.max(below).alias(f"below{i}"),
+                           F.count(inside).alias(f"inside{i}"),
+                           F.percentile_approx(inside, grid, SKETCH_ACCURACY).alias(f"grid{i}")]
+        row = df.agg(*aggregates).first()
+        for i in range(len(present)):
+            if row[f"inside{i}"]:
+                at = ((row[f"n{i}"] - 1) / 2 - row[f"below{i}"]) / row[f"inside{i}"] * GRID
+                lo, hi = (min(max(place, 0), GRID) for place in (math.floor(at) - 1, math.ceil(at) + 1))
+                brackets[i] = (row[f"grid{i}"][lo], row[f"grid{i}"][hi])
+        most = max([row[f"inside{i}"] for i in range(len(present))], default=0)
+        if most * 3 / GRID <= MOST_INSIDE or most >= before:  # what no bracket divides are equal values
+            return brackets, [row[f"n{i}"] for i in range(len(present))]
+        before = most
+
+
+def _values_in_brackets(df: DataFrame, present: list[Column], brackets: list) -> list[list[tuple[float, int]]]:
+    """Per column the sorted values inside its bracket with their counts, after one entry for all that are below.
+
+    A row adds one number, whose bits tell for each column whether it is below, and its values
+    inside brackets, which are few.
+    """
+    bits, cells = F.lit(0).cast("long"), []
+    for i, (v, bracket) in enumerate(zip(present, brackets)):
+        if bracket is None:
+            continue
+        bits = bits + F.when(v < bracket[0], 1 << 2 * i).when(v.between(*bracket), 2 << 2 * i).otherwise(0)
+        if bracket[0] < bracket[1]:
+            cells.append(F.struct(F.lit(i).alias("column"), F.when(v.between(*bracket), v).alias("value"),
+                                  F.lit(0).cast("long").alias("bits")))
+    whole = F.array(F.struct(F.lit(-1).alias("column"), F.lit(0.0).alias("value"), bits.alias("bits")))
+    if cells:
+        whole = F.concat(whole, F.filter(F.array(*cells), lambda cell: cell["value"].isNotNull()))
+    counts = df.select(F.explode(whole).alias("cell")).groupBy("cell.column", "cell.value", "cell.bits").count().collect()
+    out = []
+    for i, bracket in enumerate(brackets):
+        sides = [sum(r["count"] for r in counts if r["column"] == -1 and r["bits"] >> 2 * i & 3 == side) for side in (1, 2)]
+        inside = sorted((r["value"], r["count"]) for r in counts if r["column"] == i)
+        if bracket is not None and bracket[0] == bracket[1]:
+            inside = [(bracket[0], sides[1])]
+        out.append([(None, sides[0]), *inside])
+    return out
+
+
+def _at_rank(counts: list[tuple[float, int]], rank: int) -> float | None:
+    """The value at a 0-based rank; None where it isn't among those counted."""
+    for value, n in counts:
+        if rank < n:
+            return value
+        rank -= n
+    return None
 
 
 def approx_column_medians(df: DataFrame, cols: Sequence[str] = MODEL_COLUMNS, accuracy: int = 10_000) -> DataFrame:
@@ -244,12 +287,6 @@ def apply_scaling(df: DataFrame, scaling: Scaling) -> DataFrame:
                       if c in scaling.means else F.col(c) for c in df.columns])
 
 
-def assemble_features(df: DataFrame, features: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
-    """Pack the feature columns into one MLlib vector column, keeping the other columns."""
-    from pyspark.ml.feature import VectorAssembler
-    return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
-
-
 def _model_sql() -> dict[str, str]:
     from estatelens.operators.cleaning import TRAINING_ROWS_SQL
     labels = " UNION ALL ".join(

@@ -1,62 +1,18 @@
 """Exact and approximate quantiles and distinct counts per group.
 
-Exact quantiles without gathering a group
------------------------------------------
-``exact_quantiles`` finds the values at the needed ranks of every group in two
-passes, neither of which holds a whole group in one task:
-
-1. Per group: the count ``n`` and a bracket ``[lo, hi]`` from
-   ``percentile_approx`` at ``q -/+ margin`` (a bounded-size sketch with map-side
-   merging).
-2. Every value is tagged ``below`` / ``above`` the bracket or kept as itself,
-   and counted per ``(group, tag, value)``.  Repeated values collapse map-side.
-   Only the distinct values inside the bracket - a small slice of each group -
-   are ranked with a window.  Groups small enough that the sketch's error bound
-   gives no guarantee are ranked whole; their size is bounded by a constant.
-
-Both passes are one Spark query: the repeated sub-plans are planned once and
-their exchanges reused.  If a bracket misses the target ranks (it should not, given the sketch's error
-bound), that group is recomputed over its full distinct values, so the result
-is exact in every case.
+Exact quantiles reduce each group to the counts of its different values.  These are summed
+in order of the values, over ranges that are divided among tasks, and the values at the
+wanted ranks are picked.  No task holds a whole group, and groups of any size take the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sketch accuracy used to bracket exact quantiles; its rank error is 1/accuracy.
-BRACKET_ACCURACY = 10_000
-# Half-width of the bracket in quantile units (three times the sketch error).
-BRACKET_MARGIN = 3.0 / BRACKET_ACCURACY
-# Largest bracket table (groups times quantiles) that is broadcast to the tasks.
-MAX_BROADCAST_TARGETS = 200_000
-# Groups with at most this many values are ranked whole: the sketch's error bound
-# only guarantees a bracket around the wanted ranks for larger groups.
-SMALL_GROUP = 4 * BRACKET_ACCURACY
-
-
-def _on_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
-    return [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
-
-
-def _value_at_ranks(counts: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
-    """Value at each wanted rank, from per-(group, value) counts.
-
-    ``counts``: keys, ``value``, ``c`` - the group's distinct values that lie at or
-    after its ``offset`` (the number of smaller values left out).  ``ranks``: keys,
-    ``offset``, ``which``, ``rank`` (0-based within the whole group).  The running
-    total over values is a window per group; ``counts`` holds only a slice of a
-    group, so no task sorts a whole group.
-    """
-    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_end", F.sum("c").over(w)).withColumn("_start", F.col("_end") - F.col("c"))
-    local = F.col("r.rank") - F.col("r.offset")
-    hit = _on_keys("v", "r", keys) + [local >= F.col("v._start"), local < F.col("v._end")]
-    return cum.alias("v").join(ranks.alias("r"), on=hit, how="inner").select(
-        *[F.col(f"r.{k}").alias(k) for k in keys], F.col("r.which"), F.col("v.value"))
+from estatelens.operators.running import in_ranges, running
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
@@ -68,108 +24,35 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     ``p = q * (n - 1)``; for ``q = 0.5`` that is the middle value or the mean of
     the two middle values.  NaN counts as missing.  Groups with no value get
     null quantiles.  Returns the keys, ``count_name`` and one column per quantile.
-
-    The result (one row per group) is computed and cached before it is
-    returned, because it is checked for groups whose bracket missed.
     """
     names = list(names or [f"q{i}" for i in range(len(qs))])
-    user_keys = list(keys)
-    keys = user_keys or ["_all"]
+    groups = [f"_g{i}" for i in range(len(keys))] or ["_g0"]
     v = F.col(value).cast("double")
-    values_all = df.select(*[F.col(k) for k in user_keys], *([] if user_keys else [F.lit(0).alias("_all")]),
-                           F.when(~F.isnan(v), v).alias("value"))
-    data = values_all.where(F.col("value").isNotNull())
-    gk = keys + ["qi"]
-
-    # Pass 1: count and sketch per group.  Small groups are ranked whole (no bracket).
-    probes: list[float] = []
-    for q in qs:
-        probes += [max(0.0, q - BRACKET_MARGIN), min(1.0, q + BRACKET_MARGIN)]
-    stats = values_all.groupBy(*keys).agg(
-        F.count("value").alias("n"),
-        F.percentile_approx("value", probes, BRACKET_ACCURACY).alias("_probe")).cache()
-    big = F.col("n") > SMALL_GROUP
-    qrows = []
+    counts = (df.select(*([F.col(k).alias(g) for k, g in zip(keys, groups)] or [F.lit(0).alias("_g0")]),
+                        F.when(~F.isnan(v), v).alias("value"))
+              .groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("c")))
+    ranges = in_ranges(counts, groups, ["value"])
+    present = F.when(F.col("value").isNotNull(), F.col("c")).otherwise(0)
+    totals = ranges.groupBy(*[F.col(g).alias(f"{g}_") for g in groups]).agg(F.sum(present).alias("n"))
+    same = F.lit(True)
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"{g}_"))
+    so_far = running(ranges, groups, ["value"], end=present).join(totals, same)
+
+    def at(rank):
+        return F.max(F.when((F.col("end") - present <= rank) & (rank < F.col("end")), F.col("value")))
+
+    picked = []
     for i, q in enumerate(qs):
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        qrows.append(F.struct(F.lit(i).alias("qi"), F.floor(pos).cast("long").alias("lo_rank"),
-                              F.ceil(pos).cast("long").alias("hi_rank"), (pos - F.floor(pos)).alias("frac"),
-                              F.when(big, F.col("_probe")[2 * i]).alias("lo"),
-                              F.when(big, F.col("_probe")[2 * i + 1]).alias("hi")))
-    targets = (stats.where(F.col("n") > 0).select(*keys, F.explode(F.array(*qrows)).alias("t"))
-               .select(*keys, "t.*"))
-    # The bracket table has one row per group and quantile.  When its size is known to be
-    # small it is broadcast, so the data is never shuffled by group key (a hot group would
-    # otherwise land in one task); past the limit a shuffle join with skew handling is used.
-    if stats.count() * len(qs) <= MAX_BROADCAST_TARGETS:
-        targets = F.broadcast(targets)
-
-    # Pass 2: per group, the number of values below its bracket and the count of each value inside it.
-    tagged = data.alias("d").join(targets.alias("g"), on=_on_keys("d", "g", keys), how="inner")
-    lo, hi, x = F.col("g.lo"), F.col("g.hi"), F.col("d.value")
-    inside = (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
-    below = lo.isNotNull() & (x < lo)
-    counted = (tagged.where(below | inside)
-               .select(*[F.col(f"g.{k}").alias(k) for k in gk], F.when(inside, x).alias("value"))
-               .groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("c"))).cache()
-    offsets = counted.groupBy(*gk).agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("c"))),
-                                                  F.lit(0)).alias("offset"))
-    wanted = (targets.alias("t").join(offsets.alias("o"), on=_on_keys("t", "o", gk), how="left")
-              .select(*[F.col(f"t.{k}").alias(k) for k in gk], F.coalesce("o.offset", F.lit(0)).alias("offset"),
-                      "t.frac", F.explode(F.array(
-                          F.struct(F.lit(0).alias("which"), F.col("t.lo_rank").alias("rank")),
-                          F.struct(F.lit(1).alias("which"), F.col("t.hi_rank").alias("rank")))).alias("r"))
-              .select(*gk, "offset", "frac", "r.which", "r.rank"))
-    values = _value_at_ranks(counted.where(F.col("value").isNotNull()), wanted, gk)
-    out = _assemble(stats, wanted, values, keys, user_keys, names, count_name).cache()
-
-    # A group whose bracket missed its ranks has a null quantile; rank all of its values instead.
-    missing_q = F.lit(False)
-    for nm in names:
-        missing_q = missing_q | F.col(nm).isNull()
-    missed = out.where((F.col(count_name) > 0) & missing_q)
-    if missed.isEmpty():
-        counted.unpersist()
-        return out
-    redo_keys = missed.select(*[F.col(k) for k in user_keys], *([] if user_keys else [F.lit(0).alias("_all")]))
-    redo = data.alias("d").join(redo_keys.alias("m"), on=_on_keys("d", "m", keys), how="left_semi")
-    full_targets = targets.alias("t").join(redo_keys.alias("m"), on=_on_keys("t", "m", keys), how="left_semi")
-    full_counts = redo.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c")).alias("a").join(
-        full_targets.select(*keys, "qi").alias("b"), on=_on_keys("a", "b", keys), how="inner").select(
-        *[F.col(f"a.{k}").alias(k) for k in keys], "b.qi", "a.value", "a.c")
-    full_wanted = full_targets.select(*gk, F.lit(0).cast("long").alias("offset"), "frac", F.explode(F.array(
-        F.struct(F.lit(0).alias("which"), F.col("lo_rank").alias("rank")),
-        F.struct(F.lit(1).alias("which"), F.col("hi_rank").alias("rank")))).alias("r")).select(
-        *gk, "offset", "frac", "r.which", "r.rank")
-    fixed = _assemble(stats, full_wanted, _value_at_ranks(full_counts, full_wanted, gk),
-                      keys, user_keys, names, count_name)
-    kept = out.alias("o").join(missed.alias("m"), on=_on_keys("o", "m", user_keys), how="left_anti") \
-        if user_keys else out.limit(0)
-    fixed = fixed.alias("f").join(missed.alias("m"), on=_on_keys("f", "m", user_keys), how="left_semi") \
-        if user_keys else fixed
-    result = kept.unionByName(fixed).cache()
-    result.count()
-    out.unpersist()
-    return result
-
-
-def _assemble(stats: DataFrame, wanted: DataFrame, values: DataFrame, keys: list[str], user_keys: list[str],
-              names: list[str], count_name: str) -> DataFrame:
-    """Interpolate each quantile from its two rank values and lay them out one column each."""
-    gk = keys + ["qi"]
-    frac = wanted.select(*gk, "frac").distinct()
-    lo_v = values.where("which = 0").select(*gk, F.col("value").alias("lo_v"))
-    hi_v = values.where("which = 1").select(*gk, F.col("value").alias("hi_v"))
-    qv = (frac.alias("c")
-          .join(lo_v.alias("l"), on=_on_keys("c", "l", gk), how="inner")
-          .join(hi_v.alias("h"), on=_on_keys("c", "h", gk), how="inner")
-          .select(*[F.col(f"c.{k}").alias(k) for k in gk],
-                  (F.col("l.lo_v") + F.col("c.frac") * (F.col("h.hi_v") - F.col("l.lo_v"))).alias("qv")))
-    wide = qv.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(nm)
-                                   for i, nm in enumerate(names)])
-    return (stats.alias("s").join(wide.alias("w"), on=_on_keys("s", "w", keys), how="left")
-            .select(*[F.col(f"s.{k}").alias(k) for k in user_keys], F.col("s.n").alias(count_name),
-                    *[F.col(f"w.{nm}") for nm in names]))
+        position = F.lit(float(q)) * (F.col("n") - 1)
+        picked += [at(F.floor(position)).alias(f"_lo{i}"), at(F.ceil(position)).alias(f"_hi{i}")]
+    found = so_far.groupBy(*groups).agg(F.max("n").alias("n"), *picked)
+    out = []
+    for i, (q, name) in enumerate(zip(qs, names)):
+        position = F.lit(float(q)) * (F.col("n") - 1)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append((lo + (position - F.floor(position)) * (hi - lo)).alias(name))
+    return found.select(*[F.col(g).alias(k) for k, g in zip(keys, groups)], F.col("n").alias(count_name), *out)
 
 
 def median_by_group(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",

@@ -40,31 +40,35 @@ class LinearModel:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def fit_linear_regression(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> LinearModel:
+def fit_linear_regression(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
+                          standardised: bool = False) -> LinearModel:
     """Least-squares fit with an intercept and no penalty.
 
-    Two aggregations over the training rows: the means, then the sums of
-    products of mean-centred values (the two-pass form keeps the covariance
-    accurate when values are large, such as prices).  Both are plain ``sum``
+    Products of values are summed about their means, which keeps the covariance accurate
+    when values are large.  So there are two aggregations over the training rows, or one where
+    the features are ``standardised`` and have means of zero already.  Both are plain ``sum``
     aggregates merged map-side; the result is a (k+1) x (k+1) matrix.
     """
     cols = list(features) + [label]
-    means_row = train.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    n = means_row["n"]
-    if not n:
-        raise ValueError("no training rows to fit")
-    means = np.array([means_row[f"m{i}"] for i in range(len(cols))], dtype=float)
-    centred = [F.col(c) - F.lit(float(means[i])) for i, c in enumerate(cols)]
-    aggs = []
+    about = np.zeros(len(cols))
+    if not standardised:
+        row = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+        about = np.array([row[f"m{i}"] or 0.0 for i in range(len(cols))], dtype=float)
+    centred = [F.col(c) - F.lit(float(about[i])) for i, c in enumerate(cols)]
+    aggs = [F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(centred)]]
     for i in range(len(cols)):
         for j in range(i, len(cols)):
             aggs.append(F.sum(centred[i] * centred[j]).alias(f"c{i}_{j}"))
     row = train.agg(*aggs).first()
-    k = len(cols)
+    n, k = row["n"], len(cols)
+    if not n:
+        raise ValueError("no training rows to fit")
+    off = np.array([row[f"m{i}"] for i in range(k)], dtype=float)
+    means = about + off
     cov = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            cov[i, j] = cov[j, i] = (row[f"c{i}_{j}"] or 0.0) / n
+            cov[i, j] = cov[j, i] = (row[f"c{i}_{j}"] or 0.0) / n - off[i] * off[j]
     p = len(features)
     sxx, sxy = cov[:p, :p], cov[:p, p]
     beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy

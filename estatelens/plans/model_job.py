@@ -7,23 +7,25 @@ least squares, predict the test rows and report MSE and R².
 
 Label codes and medians come from all rows by default (the job's long-standing
 behaviour); :func:`train_price_model_train_only_fit` learns them from
-training rows only.  Every fitted quantity is small, so it is kept on the
-driver in a :class:`PriceModel` and applied as literals.
+training rows only.  What is learned is kept in a :class:`PriceModel`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.functions import parse_sale_date
 from estatelens.operators import features as feat
 from estatelens.operators.cleaning import type_training_rows
 from estatelens.operators.regression import LinearModel, fit_linear_regression, regression_metrics
 from estatelens.schema import FEATURES, LABEL, MODEL_COLUMNS
+from estatelens.session import work_folder
 
 
 @dataclass
@@ -51,28 +53,15 @@ class ModelRun:
     metrics: DataFrame
 
 
-def prepare_rows(raw: DataFrame) -> DataFrame:
-    """Typed model rows (unreadable numbers stop the job), kept for the job's several passes.
+def prepare_rows(raw: DataFrame, keep=()) -> DataFrame:
+    """Typed model rows (unreadable numbers stop the job), written once for the job's several passes.
 
-    Codes, medians, scaling and the fit each read these rows once; persisting
-    them (memory, spilling to disk) parses the feed once instead of five times.
-    Lost blocks are recomputed from the feed.
+    Codes, medians, scaling and the fit each read only their columns of this table.
     """
-    return type_training_rows(spread(raw), strict=True).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan yields fewer partitions.
-
-    A feed delivered as one or two large files is otherwise parsed and reused by
-    one or two tasks.  Apply it to the raw rows, before the parsing projection,
-    so the parsing runs after the exchange.  On input that already has enough
-    splits this is a no-op.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    spark, path = raw.sparkSession, work_folder(raw.sparkSession, "model_rows")
+    typed = type_training_rows(raw, strict=True, keep=keep)
+    typed.write.parquet(path)
+    return spark.read.schema(typed.schema).parquet(path)
 
 
 def fit_preparation(typed: DataFrame) -> tuple[feat.LabelCodes, dict[str, float]]:
@@ -91,15 +80,15 @@ def scaled_split(matrix: DataFrame, is_test, scaling: feat.Scaling | None = None
     return feat.apply_scaling(marked, scaling).select("id", "is_test", LABEL, *FEATURES), scaling
 
 
-def _run(typed: DataFrame, codes, fills, is_test, drop_missing_price: bool = False) -> ModelRun:
-    matrix = feat.feature_matrix(typed, codes, fills if not drop_missing_price
-                                 else {c: v for c, v in fills.items() if c != LABEL})
+def _run(typed: DataFrame, codes, fills, is_test, is_train=None, drop_missing_price: bool = False) -> ModelRun:
+    """Scale, fit and evaluate; rows that are not test rows train the model unless ``is_train`` tells which do."""
     if drop_missing_price:
-        matrix = matrix.where(F.col(LABEL).isNotNull())
-    matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
-    scaled, scaling = scaled_split(matrix, is_test)
-    linear = fit_linear_regression(scaled.where(~F.col("is_test")), FEATURES, LABEL)
-    predictions = scaled.where(F.col("is_test")).select("id", LABEL, linear.prediction().alias("prediction"))
+        typed, fills = typed.where(F.col(LABEL).isNotNull()), {c: v for c, v in fills.items() if c != LABEL}
+    train = feat.feature_matrix(typed.where(~is_test if is_train is None else is_train), codes, fills)
+    test = feat.feature_matrix(typed.where(is_test), codes, fills)
+    scaling = feat.fit_scaling(train)
+    linear = fit_linear_regression(feat.apply_scaling(train, scaling), FEATURES, LABEL, standardised=True)
+    predictions = feat.apply_scaling(test, scaling).select("id", LABEL, linear.prediction().alias("prediction"))
     metrics = regression_metrics(predictions, LABEL, "prediction")
     return ModelRun(PriceModel(codes, fills, scaling, linear), predictions, metrics)
 
@@ -132,6 +121,31 @@ def train_price_model_train_only_fit(raw: DataFrame, seed: int = 42, fraction: f
     return _run(typed, codes, fills, is_test, drop_missing_price=True)
 
 
+def backtest_price_model(raw: DataFrame, cut_offs: Sequence[dt.date]) -> DataFrame:
+    """The model's error on the sales of the year after each cut-off day, trained on what was known then.
+
+    ``raw`` is the model feed with ``received_at``.  Rows received and dated before the day,
+    or without a date, train the model; label codes, medians and scaling come from them alone.
+    Rows without a price are left out.  One row per day: ``cut_off``, ``train_rows``,
+    ``test_rows``, ``mse`` and ``r2``, the last two null without training rows.
+    """
+    typed = (prepare_rows(raw, keep=["received_at"]).withColumn("date", parse_sale_date("date"))
+             .where(F.col(LABEL).isNotNull()))
+    out = []
+    for day in cut_offs:
+        cut = F.lit(day).cast("date")
+        is_test = F.coalesce((F.col("date") >= cut) & (F.col("date") < F.add_months(cut, 12)), F.lit(False))
+        is_train = ((F.col("received_at") < cut.cast("timestamp_ntz"))
+                    & (F.col("date").isNull() | (F.col("date") < cut)))
+        sizes = typed.agg(F.count_if(is_train).alias("train"), F.count_if(is_test).alias("test")).first()
+        mse = r2 = None
+        if sizes["train"]:
+            codes, fills = fit_preparation(typed.where(is_train))
+            mse, r2 = _run(typed, codes, fills, is_test, is_train, drop_missing_price=True).metrics.first()
+        out.append((day, sizes["train"], sizes["test"], mse, r2))
+    return raw.sparkSession.createDataFrame(out, "cut_off date, train_rows bigint, test_rows bigint, mse double, r2 double")
+
+
 def score_sale_lines(model: PriceModel, lines: DataFrame, keep=("id", "date", "price")) -> DataFrame:
     """Predict every typed report-feed line: the ``keep`` columns (its own price included) and prediction."""
     keep = list(keep)
@@ -165,13 +179,8 @@ def load_model(spark, path: str) -> PriceModel:
     state = json.loads(spark.read.text(f"{path}/state").first()["value"])
     codes = spark.read.parquet(f"{path}/codes")
     missing = {c: int(n) for c, n in state["missing"].items()}
-    inline = None
-    if sum(missing.values()) <= feat.MAX_INLINE_LABELS:
-        inline = {c: {} for c in missing}
-        for r in codes.collect():
-            inline[r["column"]][r["label"]] = r["code"]
     return PriceModel(
-        feat.LabelCodes(codes, missing, inline),
+        feat.LabelCodes(codes, missing),
         {k: float(v) for k, v in state["fills"].items()},
         feat.Scaling({k: float(v) for k, v in state["means"].items()},
                      {k: float(v) for k, v in state["scales"].items()}),

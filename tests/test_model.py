@@ -1,6 +1,8 @@
 """Feature preparation, the split, scaling, least squares and metrics."""
 
 import math
+import random
+import statistics
 
 import numpy as np
 import pytest
@@ -32,13 +34,26 @@ def test_label_codes_sorted_by_code_point(spark):
     assert [r[0] for r in apply_label_codes(unseen, fitted).collect()] == [3, 1]
 
 
-def test_label_codes_by_join_when_too_many_to_inline(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_INLINE_LABELS", 1)
-    df = spark.createDataFrame([("b",), ("b",), ("a",), ("B",), (None,)], "waterfront string")
-    fitted = fit_label_codes(df, ["waterfront"])
-    assert fitted.inline is None
-    got = sorted(r[0] for r in apply_label_codes(df, fitted).collect())
-    assert got == [0, 1, 2, 2, 3]
+def test_many_labels_take_the_same_way(spark):
+    n = 50_001
+    df = spark.range(n).select(F.format_string("label %08d", (F.col("id") * 7919) % n).alias("view"),
+                               ((F.col("id") * 7919) % n).alias("expected"))
+    fitted = fit_label_codes(df, ["view"])
+    assert fitted.missing == {"view": n}
+    assert apply_label_codes(df, fitted).where("view != expected").count() == 0
+
+
+@pytest.mark.parametrize("most_inside, accuracy", [(100_000, 10_000), (5, 10_000), (100_000, 1)])
+def test_medians_of_many_columns(spark, monkeypatch, most_inside, accuracy):
+    # Brackets that are narrowed again, and a sketch so poor that brackets miss the median.
+    monkeypatch.setattr(features, "MOST_INSIDE", most_inside)
+    monkeypatch.setattr(features, "SKETCH_ACCURACY", accuracy)
+    chance = random.Random(2)
+    rows = [(chance.gauss(0, 1), float(chance.randrange(4)), chance.choice([None, 7.0]), float(i)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    found = features.column_medians(df, df.columns).first()
+    for i, value in enumerate(found):
+        assert value == statistics.median(row[i] for row in rows if row[i] is not None)
 
 
 def test_medians_skip_missing_and_nan(spark):

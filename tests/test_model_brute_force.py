@@ -1,7 +1,9 @@
 """The model queries against an independent pandas/NumPy computation of the same model."""
 
+import datetime as dt
 import hashlib
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -89,26 +91,52 @@ def test_default_and_exact_split_metrics(spark, odd_dir, typed):
     assert math.isclose(got.mse, mse, rel_tol=1e-9) and math.isclose(got.r2, r2, rel_tol=1e-9)
 
 
-def test_train_only_fit_metrics(spark, odd_dir, typed):
-    is_test = typed["id"].map(lambda i: digest(int(i)) < "33333333")
-    train, test = typed[~is_test], typed[is_test]
+def train_only_metrics(train: pd.DataFrame, test: pd.DataFrame):
+    """Codes, medians, scaling and fit from ``train`` alone; mse and r2 over the priced rows of ``test``."""
     codes = codes_of(train)
     enc_train, enc_test = encode(train, codes), encode(test, codes)
-    cols = ["price"] + list(FEATURES)
-    med = {c: float(np.nanmedian(enc_train[c].to_numpy(float))) for c in cols}
+    med = {c: float(np.nanmedian(enc_train[c].to_numpy(float))) for c in FEATURES}
+
     def fill(frame):
         out = frame.copy()
         for c in FEATURES:
             out[c] = out[c].astype(float).fillna(med[c])
         out["price"] = out["price"].astype(float)
         return out[out["price"].notna()]
+
     tr, te = fill(enc_train), fill(enc_test)
     _, predict = fit_and_score(tr, te)
-    mse, r2 = metrics(te["price"].to_numpy(float), predict(te))
+    return metrics(te["price"].to_numpy(float), predict(te))
+
+
+def test_train_only_fit_metrics(spark, odd_dir, typed):
+    is_test = typed["id"].map(lambda i: digest(int(i)) < "33333333")
+    mse, r2 = train_only_metrics(typed[~is_test], typed[is_test])
     got = catalog.train_price_model_train_only_fit(spark, odd_dir).first()
     assert math.isclose(got.mse, mse, rel_tol=1e-9) and math.isclose(got.r2, r2, rel_tol=1e-9)
 
 
+def test_backtest_knows_only_what_was_known(spark, odd_dir):
+    columns = TRAINING_ROWS_SQL.replace("FROM house_training_raw", ", received_at FROM house_training_dated")
+    con = duck(odd_dir)
+    con.execute(f"CREATE VIEW house_training_dated AS SELECT * FROM read_parquet('{odd_dir}/house_training_dated.parquet')")
+    rows = con.execute(columns).df()
+    received = rows["received_at"]
+    day = rows["date"].map(lambda d: pd.to_datetime(d[:8], format="%Y%m%d", errors="coerce")
+                           if isinstance(d, str) and re.fullmatch("[0-9]{8}T[0-9]{6}", d) else pd.NaT)
+    rows = rows.astype({c: object for c in LABEL_FIELDS}).where(rows.notna(), None)
+    priced = rows["price"].notna()
+    days = [dt.date(2019, 1, 1), dt.date(2022, 1, 1), dt.date(2024, 1, 1)]
+    got = catalog.backtest_price_model(spark, odd_dir, days).collect()
+    assert [r.cut_off for r in got] == days
+    assert (got[0].train_rows, got[0].mse, got[0].r2) == (0, None, None)
+    for cut, row in zip(map(pd.Timestamp, days[1:]), got[1:]):
+        train = priced & (received < cut) & (day.isna() | (day < cut))
+        test = priced & (day >= cut) & (day < cut + pd.DateOffset(years=1))
+        assert (row.train_rows, row.test_rows) == (train.sum(), test.sum())
+        assert (row.mse, row.r2) == pytest.approx(train_only_metrics(rows[train], rows[test]), rel=1e-9)
+
+
 def test_sale_lines_scored_with_the_model(spark, odd_dir, typed):
     codes, med, filled = all_rows_model(typed)
     is_test = filled["id"].map(lambda i: digest(int(i)) < "33333333")

@@ -4,9 +4,7 @@ import math
 import random
 
 import numpy as np
-import pytest
 
-import estatelens.operators.quantiles as qmod
 from estatelens.operators.quantiles import (
     approx_distinct_by_group,
     approx_quantiles_by_group,
@@ -41,13 +39,7 @@ def brute(rows, q):
     return out
 
 
-@pytest.mark.parametrize("force_fallback", [False, True])
-def test_exact_quantiles_match_brute_force(spark, monkeypatch, force_fallback):
-    if force_fallback:
-        # Brackets of zero width around a poor sketch miss their ranks, so every group takes the fallback.
-        monkeypatch.setattr(qmod, "SMALL_GROUP", 0)
-        monkeypatch.setattr(qmod, "BRACKET_MARGIN", 0.0)
-        monkeypatch.setattr(qmod, "BRACKET_ACCURACY", 1)
+def test_exact_quantiles_match_brute_force(spark):
     rows = sample_rows()
     df = spark.createDataFrame(rows, "k string, v double").repartition(5)
     qs = [0.25, 0.5, 0.9]
