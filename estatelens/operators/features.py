@@ -20,8 +20,8 @@ from estatelens.schema import FEATURES, LABEL, LABEL_FIELDS, MODEL_COLUMNS, NON_
 from estatelens.session import work_folder
 
 CODES = "column string, label string, code int"
-GRID = 500  # quantiles by which a median is bracketed
-SKETCH_ACCURACY = 10_000  # the sketch's rank error is one in so many
+GRID = 100  # quantiles by which a median is bracketed
+SKETCH_ACCURACY = 2_000  # the sketch's rank error is one in so many
 MOST_INSIDE = 100_000  # a bracket that may hold more values is narrowed again before these are counted
 
 
