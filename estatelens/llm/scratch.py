@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.session import work_folder
 
+BATCH_BYTES = "8m"  # what a task passes to Python at once; both sides hold a copy
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Scratch:
     """A fresh folder for the tables of one run.
@@ -22,7 +25,12 @@ class Scratch:
         """The rows as a table of this folder."""
         self._count += 1
         path = f"{self.folder}/{self._count}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_BATCH_SETTING)
+        self.spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_BATCH_SETTING, before)
         kept = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(kept)] = path
         self._held = [*getattr(self, "_held", []), kept]

@@ -155,7 +155,7 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
     equal = (candidates.join(wholes.where("copies > 1").select("head", "whole"), ["head", "whole"])
              .select("doc_key", F.col("start").alias("begin"), (F.col("start") + F.col("size") + LENGTH - 1).alias("end")))
     return (equal.union(_compared(keyed, to_compare)).groupBy("doc_key")
-            .agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans")))
+            .agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans")))
 
 
 def _compared(keyed: DataFrame, to_compare: BitFilter) -> DataFrame:

@@ -173,8 +173,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                name = posixpath.basename(path).split(".")[0]
-                yield pa.RecordBatch.from_pydict({"records": [normalise_file(path, f"{target}/{name}.warc.gz")]})
+                # A file keeps its whole name, so no two of a folder are written to one.
+                yield pa.RecordBatch.from_pydict({"records": [normalise_file(path, f"{target}/{posixpath.basename(path)}")]})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
     total = files.mapInArrow(rewrite, "records long").agg(F.sum("records")).first()[0]
