@@ -23,13 +23,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     That is ``spark.checkpoint.dir`` or the context's checkpoint folder.  Where a
-    session names neither, it is a folder on the session's default file system,
-    which all executors of a cluster reach.
+    session names neither, it is a folder on the session's default file system.  On a
+    cluster that must not be the machines' own disks, so there this raises an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/tmp/estatelens")
         files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.getUri().getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = files.makeQualified(path).toString()
     return root.rstrip("/")
 

@@ -29,6 +29,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "multiLine": "true",
 }
+# Read with another mark for null, an empty field stays apart from an empty text, which is written as "".
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0001"}
 # Writer-only options.
 CSV_WRITE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
 
@@ -42,10 +44,9 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | str |
     """Read CSV written by this module back by header; ``schema`` types the columns.
 
     Only files ending in ``.csv`` are read, so markers and other files beside
-    them are ignored.  An empty text field reads back as null, the same as a
-    null field: the format has one spelling for both once read.
+    them are ignored.  Empty text and null read back as what they were.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("pathGlobFilter", "*.csv")
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)

@@ -28,10 +28,10 @@ def test_csv_round_trip_and_headers_in_every_part(spark, tmp_path):
             assert fh.readline().rstrip("\n") == "name,value,n"
     back = read_report_csv(spark, path, SCHEMA)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(TRICKY, key=repr)
-    # An empty text is written as "" but reads back as null, like a null field.
+    # An empty text is written as "" and stays apart from null.
     empty = spark.createDataFrame([("", 1.0, 1)], SCHEMA)
     write_csv(empty, str(path) + "_empty")
-    assert read_report_csv(spark, str(path) + "_empty", SCHEMA).first().name is None
+    assert read_report_csv(spark, str(path) + "_empty", SCHEMA).first().name == ""
     write_csv(df.limit(1), path)
     assert read_report_csv(spark, path, SCHEMA).count() == 1
 
@@ -123,6 +123,16 @@ def test_positional_files_of_another_layout_are_refused(spark, tmp_path):
             scan_csv_positional(spark, str(tmp_path), names=names, skip_damaged=True).collect()
 
 
+def test_empty_text_stays_apart_from_null(spark, tmp_path):
+    rows = [("", 1, ""), (None, None, "x"), ("a", 2, None)]
+    parts, whole = str(tmp_path / "parts"), str(tmp_path / "whole.csv")
+    write_csv(spark.createDataFrame(rows, "t string, n int, u string").repartition(2), parts)
+    compact_csv(spark, parts, whole)
+    for path in (parts, whole):
+        found = read_report_csv(spark, path, "t string, n int, u string").collect()
+        assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+
+
 @pytest.mark.parametrize("failing_move", [0, 1])
 def test_interrupted_publishing_keeps_the_previous_reports(spark, tmp_path, monkeypatch, failing_move):
     old, new = (spark.createDataFrame([(value,)], "x string") for value in ("old", "new"))
