@@ -1,8 +1,9 @@
 """Extract the main text of web pages, without what a site repeats on its pages.
 
 Each element outside the prose of an article is hashed with all it contains.  Spark
-counts on how many pages of the same host a hash occurs; elements that recur on several
-are the site's template and are deleted, whatever their names.  Elements that say
+counts with how many different page texts of the same host a hash occurs; elements that
+recur with several are the site's template and are deleted, whatever their names, unless they
+hold most of a page's text: many addresses can serve one article.  Elements that say
 what they are (``nav``, ``form``, class ``cookie-notice``, ...) go as well, since
 menus and adverts can differ from page to page.
 
@@ -39,11 +40,23 @@ PROSE = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 FURNITURE_ELEMENTS = frozenset("aside button canvas dialog footer form head menu nav object select svg template".split())
-# Words of a class, id or role that name something other than the article.
+# Names of a class, id or role that stand for something other than the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer gdpr menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo promotion "
     "recommended related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar".split())
+# Words that such a name can hold besides.  With any other, as in share-price, it is about the text.
+PLACE_NAMES = frozenset(
+    "area article articles bar block body bottom box btn button buttons container entry form global header inner item "
+    "items left link links list main media message page panel post posts primary right secondary section site slot "
+    "text top unit widget wrap wrapper".split())
+SHORT_NOTICE = 200  # characters that templates may take from a page even if they are most of its text
+
+
+def _names_furniture(names: str) -> bool:
+    """Whether one of an attribute's names stands for a menu, an advert and the like."""
+    return any(not FURNITURE_NAMES.isdisjoint(words) and FURNITURE_NAMES | PLACE_NAMES >= words
+               for words in (set(_WORD.findall(name)) for name in names.lower().split()))
 
 
 class Page:
@@ -129,8 +142,7 @@ class Page:
             in_article.append(in_article[parent] or name == "article")
             named = name in FURNITURE_ELEMENTS or name in RAW or name == "header" and not in_article[parent]
             if not named and attributes and name != "body" and not holds_article[number]:
-                named = any(not FURNITURE_NAMES.isdisjoint(_WORD.findall("".join(values).lower()))
-                            for values in _NAMES.findall(attributes))
+                named = any(_names_furniture("".join(values)) for values in _NAMES.findall(attributes))
             out.append(out[parent] or named)
         return out
 
@@ -145,13 +157,21 @@ class Page:
         return found
 
     def text(self, templates: Collection[int] = ()) -> str:
-        """The blocks of the main part, one a line, without elements whose hash is in ``templates``."""
+        """The blocks of the main part, one a line, without elements whose hash is in ``templates``.
+
+        Templates stay where they are most of the text and longer than a short notice.
+        """
         kept = self.roots()
-        if templates:
-            gone, hashes = [False], self.hashes()
-            for number, element in enumerate(self.elements[1:], 1):
-                gone.append(gone[element[2]] or hashes.get(number) in templates)
-            kept = [keep and not out for keep, out in zip(kept, gone)]
+        whole = self._lines(kept)
+        if not templates:
+            return whole
+        gone, hashes = [False], self.hashes()
+        for number, element in enumerate(self.elements[1:], 1):
+            gone.append(gone[element[2]] or hashes.get(number) in templates)
+        left = self._lines([keep and not out for keep, out in zip(kept, gone)])
+        return whole if len(whole) - len(left) > max(len(left), SHORT_NOTICE) else left
+
+    def _lines(self, kept: list[bool]) -> str:
         blocks: dict[int, list[str]] = {}
         for element, block, text in self.chunks:
             if kept[element]:
@@ -169,14 +189,14 @@ def templates_of_pages(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """Per ``source`` the hashes of elements of its main part that recur on the host; sources without any are left out.
 
     ``pages`` has the columns ``host``, ``source`` (a key of host and HTML) and ``html``.
-    An element recurs if ``min_pages`` different pages have it, however many the host
-    has.  Copies of a page count once, since all of their elements recur.
+    An element recurs if pages of ``min_pages`` different main texts have it, however many
+    the host has.  Pages of one text count once, since all of their elements recur.
     """
-    schema = "host long, source long, element long, in_main boolean"
+    schema = "host long, source long, element long, main_text long, in_main boolean"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, elements, in_main = [], [], []
+            rows, elements, texts, in_main = [], [], [], []
             for row, html_source in enumerate(batch.column(2).to_pylist()):
                 page = Page(html_source or "")
                 main, found = page.roots(), {}
@@ -184,15 +204,18 @@ def templates_of_pages(pages: DataFrame, min_pages: int = 5) -> DataFrame:
                     found[element] = found.get(element, False) or main[number]
                 rows += [row] * len(found)
                 elements += found
+                texts += [xxhash.xxh3_64_intdigest(page.text().encode("utf-8", "replace")) - (1 << 63)] * len(found)
                 in_main += found.values()
             keys = [batch.column(column).take(pa.array(rows, pa.int64())) for column in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(elements, pa.int64()), pa.array(in_main, pa.bool_())],
-                                             ["host", "source", "element", "in_main"])
+            yield pa.RecordBatch.from_arrays(
+                [*keys, pa.array(elements, pa.int64()), pa.array(texts, pa.int64()), pa.array(in_main, pa.bool_())],
+                ["host", "source", "element", "main_text", "in_main"])
 
     on_pages = Scratch(pages.sparkSession, "page-elements").keep(
         pages.select(F.xxhash64("host").alias("host"), "source", "html").mapInArrow(read, schema)).distinct()
-    templates = (on_pages.groupBy("host", "element").agg(F.count("*").alias("pages"), F.max("in_main").alias("in_main"))
-                 .where(F.col("in_main") & (F.col("pages") >= min_pages)).select("host", "element"))
+    templates = (on_pages.groupBy("host", "element", "main_text").agg(F.max("in_main").alias("in_main"))
+                 .groupBy("host", "element").agg(F.count("*").alias("texts"), F.max("in_main").alias("in_main"))
+                 .where(F.col("in_main") & (F.col("texts") >= min_pages)).select("host", "element"))
     return (on_pages.where("in_main").join(templates, ["host", "element"])
             .groupBy("source").agg(F.collect_list("element").alias("templates")))
 

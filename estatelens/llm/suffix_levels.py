@@ -250,7 +250,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     character is removed, so that the bytes kept are text.
 
     A null text is empty.  Rows that repeat an id are documents of their own, so a
-    repeated row is a copy like any other.
+    repeated row is a copy like any other.  A column that is already called ``cut`` is replaced.
     """
     fields = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                         ("kept", pa.binary())])
@@ -268,7 +268,8 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     # Only texts that may lose something are shuffled.
     joined = keyed.where(touched).join(spans, "doc_key", "left").select("row", "spans")
     whole = keyed.where(~touched).select("row", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
-    return joined.union(whole).select("row.*", cut("row.text", "spans").alias("cut"))
+    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "cut"]
+    return joined.union(whole).select(*own, cut("row.text", "spans").alias("cut"))
 
 
 def digests(docs: DataFrame) -> DataFrame:
