@@ -48,6 +48,10 @@ class BitFilter:
         place = _place(numbers)
         return (self._words.value[place >> 6] >> (place & 63)) & 1 == 1
 
+    def release(self) -> None:
+        """Free the executors' copies once what was filtered is written; a later use sends them again."""
+        self._words.unpersist()
+
     def column(self, number: Column | str) -> Column:
         """The same of a long column without nulls."""
         return F.arrow_udf(lambda numbers: pa.array(self(numbers.to_numpy())), BooleanType())(number)

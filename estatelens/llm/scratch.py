@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.session import work_folder
 
-BATCH_BYTES = "8m"  # what a task passes to Python at once; both sides hold a copy
+BATCH_BYTES = "2m"  # what a task passes to Python at once; both sides hold a copy
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

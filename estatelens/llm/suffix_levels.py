@@ -148,6 +148,7 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
                     documents, start, last - first + 1, _run_keys(documents, start), heads, wholes)))
 
     candidates = scratch.keep(keyed.mapInArrow(runs, run))
+    may_repeat.release()
     wholes = scratch.keep(candidates.groupBy("head", "whole").agg(F.count("*").alias("copies"), F.min("run").alias("run")))
     # One run of each kind is compared with the other kinds that have the same head.
     several = wholes.groupBy("head").agg(F.count("*").alias("kinds")).where("kinds > 1").select("head")
