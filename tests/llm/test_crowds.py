@@ -28,3 +28,14 @@ def test_every_partner_is_found_among_texts_of_one_form(spark):
     found = lsh_forest.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {
         i: i - i % 2 if linked(i - i % 2, i - i % 2 + 1) else i for i, _ in rows}
+
+
+def test_a_near_copy_of_a_large_group_is_compared_with_all_of_it(spark):
+    # Made-up texts: 80 copies of one text with a changed word each, and one that ends in words of its own.
+    form = invented(71, 204).split()
+    rows = [(i, " ".join(form[:60 + i] + [f"changed{i}"] + form[61 + i:])) for i in range(80)]
+    rows.append((80, " ".join(form[:184] + [f"own{place}" for place in range(20)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = docs.selectExpr("doc_id AS node", "IF(doc_id = 80, 80L, 0L) AS component")
+    found = lsh_forest.pairs_with_rare_shingles(docs, groups).collect()
+    assert sorted(tuple(pair) for pair in found) == [(i, 80) for i in range(80)]
