@@ -39,3 +39,33 @@ def test_a_near_copy_of_a_large_group_is_compared_with_all_of_it(spark):
     groups = docs.selectExpr("doc_id AS node", "IF(doc_id = 80, 80L, 0L) AS component")
     found = lsh_forest.pairs_with_rare_shingles(docs, groups).collect()
     assert sorted(tuple(pair) for pair in found) == [(i, 80) for i in range(80)]
+
+
+def test_only_promising_pairs_are_compared_on_full_sets(spark, monkeypatch):
+    # Made-up texts: 60 in pairs that are nearly equal, and 40 that share a quarter of their words with each of four others.
+    rows = []
+    for i in range(60):
+        own = invented(100 + i // 2, 200).split()
+        own[50 + i] = f"edit{i}"
+        rows.append((i, " ".join(own)))
+    for i in range(40):
+        parts = [300 + i, 300 + (i - 1) % 40, 400 + i, 400 + (i - 7) % 40]
+        rows.append((60 + i, " ".join(invented(part, 50) for part in parts)))
+    compared, confirm = [], lsh_forest.confirmed
+
+    def counted(pairs, sets, *percent):
+        compared.extend(tuple(pair) for pair in pairs.select("a", "b").collect())
+        return confirm(pairs, sets, *percent)
+
+    monkeypatch.setattr(lsh_forest, "confirmed", counted)
+    found = lsh_forest.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 if i < 60 else i for i, _ in rows}
+    assert {*compared} == {(i, i + 1) for i in range(0, 60, 2)}
+
+
+def test_frequencies_count_every_document(spark):
+    # Made-up texts: one phrase in all 300, and words of their own.
+    docs = spark.createDataFrame([(i, f"a phrase that all share {invented(i, 9)}") for i in range(300)],
+                                 "doc_id long, text string").repartition(7)
+    found = lsh_forest._frequencies(docs)
+    assert found.max() >= 300 and found.sum() == 300 * 10
