@@ -21,6 +21,19 @@ from estatelens.operators.reports import price_stats_by_zipcode
 from estatelens.schema import SALE_FIELDS
 
 
+# Fields that spread lines over tasks; equal lines agree in them.
+_SPREAD = ("id", "date", "bedrooms", "waterfront", "view", "condition", "grade", "yr_built", "zipcode")
+
+
+def _copies_together(lines: DataFrame) -> DataFrame:
+    """The lines with all copies of one in the same task.
+
+    Grouped as they are read, nearly all lines of a large file part would be groups that
+    one task holds at once.  Spark sizes the parts dealt here by what they hold.
+    """
+    return lines.repartition(*_SPREAD)
+
+
 def dedupe_sale_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct typed line (all 16 fields, null equal to null).
 
@@ -28,13 +41,13 @@ def dedupe_sale_lines(lines: DataFrame) -> DataFrame:
     earliest arrival among them.  Delivery columns are not compared, so lines
     repeated in a file and whole re-sent files collapse.
     """
-    return lines.groupBy(*SALE_FIELDS).agg(
+    return _copies_together(lines).groupBy(*SALE_FIELDS).agg(
         F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("first_received_at"))
 
 
 def price_stats_by_zipcode_distinct(lines: DataFrame) -> DataFrame:
     """Zipcode price statistics over distinct lines; copies count once."""
-    distinct = lines.select(*SALE_FIELDS).distinct()
+    distinct = _copies_together(lines.select(*SALE_FIELDS)).distinct()
     return price_stats_by_zipcode(distinct)
 
 

@@ -86,3 +86,12 @@ def test_repeat_sale_pairs(spark):
     ], RAW_SALE_SCHEMA)
     r = market.repeat_sale_appreciation(cleaning.type_sale_lines(raw)).first()
     assert r.pairs == 1 and abs(r.annual_change - ((110 / 100) ** (365.25 / 365) - 1)) < 1e-12
+
+
+def test_copies_of_a_line_meet_before_lines_are_grouped(spark, odd_dir, capsys):
+    for query in (catalog.dedupe_sale_lines, catalog.price_stats_by_zipcode_distinct):
+        query(spark, odd_dir).explain()
+        plan = capsys.readouterr().out
+        by_line = [at for at, line in enumerate(plan.splitlines()) if "HashAggregate" in line and "sqft_lot" in line]
+        dealt = [at for at, line in enumerate(plan.splitlines()) if "Exchange hashpartitioning(id" in line]
+        assert len(dealt) == 1 and by_line and max(by_line) < dealt[0]
