@@ -69,3 +69,17 @@ def test_frequencies_count_every_document(spark):
                                  "doc_id long, text string").repartition(7)
     found = lsh_forest._frequencies(docs)
     assert found.max() >= 300 and found.sum() == 300 * 10
+
+
+def test_the_forest_pairs_each_text_with_its_most_similar_neighbours(spark):
+    # Made-up texts: 400 that share most of their words, in twos that are nearly equal, and 50 unlike all others.
+    form, rows = invented(72, 160).split(), []
+    for i in range(400):
+        own = form + invented(2000 + i // 2, 60).split()
+        rows.append((i, " ".join(own + [f"end{i}"])))
+    rows += [(400 + i, invented(3000 + i, 200)) for i in range(50)]
+    nodes = lsh_forest.signatures(spark.createDataFrame(rows, "doc_id long, text string")).selectExpr(
+        "doc_id AS node", "signature")
+    pairs = lsh_forest.alike_pairs(nodes).collect()
+    assert all(pair.alike >= lsh_forest.EQUAL_NEEDED and pair.b < 400 for pair in pairs)
+    assert {(i, i + 1) for i in range(0, 400, 2)} <= {(pair.a, pair.b) for pair in pairs}
