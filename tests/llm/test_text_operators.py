@@ -315,3 +315,14 @@ def test_empty_tables(spark):
     assert not warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count()
     labels = none.select("doc_id", F.lit(1).alias("toxic"))
     assert not toxic_spans.score_documents(none, labels).count()
+
+
+def test_only_texts_that_lose_a_passage_are_cut_in_python(spark):
+    # Made-up texts: two share a passage, and the third and the null one lose nothing.
+    passage = invented(41, 120)
+    rows = [(1, f"first {passage}"), (2, f"second {passage}"), (3, "a text of its own"), (4, None)]
+    cut = suffix_levels.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.cut.n_removed > 0, bytes(r.cut.kept)) for r in cut.collect()} == {
+        1: (True, b"first"), 2: (True, b"second"), 3: (False, b"a text of its own"), 4: (False, b"")}
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert "cut(" not in plan
