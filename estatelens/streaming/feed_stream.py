@@ -114,6 +114,8 @@ def report_stream(raw_stream: DataFrame, dest: str, checkpoint: str, view_scores
     def handle(batch: DataFrame, batch_id: int) -> None:
         snapshot = batch.cache()
         try:
+            # A report's single writer would otherwise compute all groups in its one task.
+            snapshot.count()
             reports = {REPORT_FILES[n]: df for n, df in split_reports(snapshot).items()}
             publish_reports(batch.sparkSession, reports, dest)
         finally:

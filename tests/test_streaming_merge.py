@@ -11,6 +11,7 @@ from estatelens.plans import merge_job
 from estatelens.schema import RAW_SALE_SCHEMA
 from estatelens.sinks import read_report_csv
 from estatelens.streaming import (
+    feed_stream,
     on_time_monthly_sales_stream,
     price_stats_stream,
     read_batched_table,
@@ -153,3 +154,16 @@ def test_csv_landing_files(spark, tmp_path):
     assert rows[0].src_file.endswith("sales_0.csv")
     assert rows[0].received_at == dt.datetime.fromtimestamp(1_700_000_000, dt.timezone.utc).replace(tzinfo=None)
     assert [r.price_text for r in read_batched_table(spark, quarantine).collect()] == ["TBD"]
+
+
+def test_report_groups_are_computed_before_single_files_are_written(spark, tmp_path, monkeypatch):
+    inbox, ready = str(tmp_path / "inbox"), []
+    land(spark, inbox, feed_rows()[0], "file0", 1_700_000_000)
+
+    def publish(session, tables, dest):
+        snapshots = [info for info in session.sparkContext._jsc.sc().getRDDStorageInfo() if info.numPartitions() > 1]
+        ready.append(any(info.numCachedPartitions() == info.numPartitions() for info in snapshots))
+
+    monkeypatch.setattr(feed_stream, "publish_reports", publish)
+    report_stream(sale_feed_stream(spark, inbox), str(tmp_path / "reports"), str(tmp_path / "ck")).awaitTermination()
+    assert ready == [True]
