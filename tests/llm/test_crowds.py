@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from estatelens.llm import lsh_forest
 
 from .test_text_operators import invented
@@ -63,6 +65,20 @@ def test_only_promising_pairs_are_compared_on_full_sets(spark, monkeypatch):
     assert {*compared} == {(i, i + 1) for i in range(0, 60, 2)}
 
 
+def test_links_are_found_whatever_the_signatures_say(spark, monkeypatch):
+    # Made-up texts: 20 in pairs that are nearly equal, with signatures that have no value in common.
+    rows = [(i, f"{invented(500 + i // 2, 150)} end{i}") for i in range(20)]
+    signed = lsh_forest.signatures
+
+    def unlike(docs):
+        own = F.concat(*[F.unhex(F.lpad(F.hex(F.col("doc_id") * 64 + place), 8, "0")) for place in range(lsh_forest.HASHES)])
+        return signed(docs).withColumn("signature", F.when(F.col("signature").isNotNull(), own))
+
+    monkeypatch.setattr(lsh_forest, "signatures", unlike)
+    found = lsh_forest.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_frequencies_count_every_document(spark):
     # Made-up texts: one phrase in all 300, and words of their own.
     docs = spark.createDataFrame([(i, f"a phrase that all share {invented(i, 9)}") for i in range(300)],
