@@ -38,3 +38,15 @@ def test_columns_named_like_an_operators_own_stay(spark):
     found = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert found.columns == docs.columns
     assert {(row.cut, row.others, row.spans) for row in found.collect()} == {("mine 0", "b", "c"), ("mine 1", "b", "c")}
+
+
+def test_passages_of_fifty_words_are_cut_and_leaks_stay_whole(spark, tmp_path):
+    # Invented texts: two share 330 bytes, too few for the default length; two others share most of a benchmark item.
+    shared, item = invented(58, 90)[:330], invented(59, 90)[:390]
+    parts = [shared, shared, item, item[:360]]
+    texts = [f"{invented(80 + i, 40)} {i}{part}{i} {invented(90 + i, 40)}" for i, part in enumerate(parts)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], DOCS)
+    found = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()}
+    assert [found[0], found[1]] == [f"{invented(80 + i, 40)} {i}{i} {invented(90 + i, 40)}" for i in range(2)]
+    assert [found[2], found[3]] == texts[2:]
