incremental_sales_merge: read the feed once, not for every merge

Symptom: Each merge scanned the whole sale feed to find the lines of its six months, so scans grew with the feed times its age.
Evidence: 3.2 million lines took 13 full feed scans, 41 of 67 million rows read.
Fix: The five fields that merges use are stored once, partitioned by arrival window; each merge reads only its own partition. Windows are written without sorting, and the copy is removed at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1669 -> 1363 s, shuffle 3.17 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.85 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 6245 -> 5042 s, shuffle 18.97 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 45.84 -> 29.87 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1709 -> 1366 s, shuffle 3.17 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.85 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -20,7 +20,7 @@ from estatelens.operators import (cleaning, comparables, drift, features, histor
 from estatelens.plans import intake_job, merge_job, model_job, reports_job
 from estatelens.schema import LABEL_FIELDS, MODEL_COLUMNS, REPORT_FILES
 from estatelens.session import work_folder
-from estatelens.sinks import read_metrics_lines, write_metrics
+from estatelens.sinks import fs, read_metrics_lines, write_metrics
 from estatelens.sources import read_sale_feed, read_table, read_training_feed, read_view_scale, table_path
 
 
@@ -332,11 +332,14 @@ def incremental_sales_merge(spark: SparkSession, data_dir: str, table: str | Non
     lines = _lines(spark, data_dir)
     window = F.floor((F.year("received_at") * 12 + F.month("received_at") - 1) / months_per_merge)
     keyed = lines.withColumn("_window", window)
+    arrivals = work_folder(spark, "arrivals")
+    keyed = merge_job.store_lines_by(keyed, "_window", arrivals)
     windows = sorted(r["_window"] for r in keyed.select("_window").distinct().collect())
     for w in windows:
         merge_job.merge_sale_files(spark, keyed.where(F.col("_window") == w).drop("_window"), table)
     if windows:
         merge_job.merge_sale_files(spark, keyed.where(F.col("_window") == windows[0]).drop("_window"), table)
+    fs.delete(spark, arrivals)
     return merge_job.current_sales(spark, table)
 
 

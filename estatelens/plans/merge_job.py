@@ -43,6 +43,8 @@ SALE_COLUMNS = "id bigint, date date, price double, received_at timestamp_ntz"
 LEDGER_COLUMNS = "src_file string, received_at timestamp_ntz"
 PARTITION = "sale_month"
 WHOLE_LEDGER_EVERY = 50  # merges between two ledgers that list all files so far; bounds how many are read
+OPEN_FILES = 32  # that a task writes at once; lines of further keys are sorted first
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
@@ -112,6 +114,22 @@ def finish_stopped_merge(spark: SparkSession, table: str) -> None:
         _publish(spark, table, merge)
 
 
+def store_lines_by(lines: DataFrame, key: str, folder: str) -> DataFrame:
+    """What merges need of typed lines, written once and partitioned by ``key``.
+
+    Merges that each take the lines of one key then read only those, not the whole feed every time.
+    A task keeps up to ``OPEN_FILES`` keys' files open, so it need not sort its lines by key in memory.
+    """
+    spark, needed = lines.sparkSession, lines.select("src_file", "id", "date", "price", "received_at", key)
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        needed.write.partitionBy(key).parquet(folder)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+    return spark.read.schema(needed.schema).parquet(folder)
+
+
 def merge_sale_files(spark: SparkSession, lines: DataFrame, table: str, files: DataFrame | None = None,
                      aside: Mapping[str, DataFrame] | None = None) -> int:
     """Merge the typed lines of files not yet merged into ``table``; returns files merged.

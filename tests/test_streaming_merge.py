@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from estatelens import catalog
 from estatelens.operators import cleaning, history, reports
 from estatelens.plans import merge_job
 from estatelens.schema import RAW_SALE_SCHEMA
@@ -109,6 +110,26 @@ def test_merge_equals_corrections_and_is_idempotent(spark, tmp_path, odd_dir):
     assert merge_job.committed_versions(spark, table) == versions
 
 
+def test_windows_are_merged_without_reading_the_feed_again(spark, tmp_path, monkeypatch):
+    rows = [r for f in feed_rows() for r in f] + feed_rows()[1]  # one file's lines come twice
+    rows.append((None,) * 16 + rows[0][16:])
+    spark.createDataFrame(rows, RAW_SALE_SCHEMA).write.parquet(str(tmp_path / "house_sales_raw.parquet"))
+    merge, plans, merged = merge_job.merge_sale_files, [], []
+
+    def watched(session, lines, table):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        merged.append(merge(session, lines, table))
+
+    monkeypatch.setattr(merge_job, "merge_sale_files", watched)
+    got = catalog.incremental_sales_merge(spark, str(tmp_path), str(tmp_path / "current"), months_per_merge=2)
+    assert merged == [1, 1, 1, 0]
+    assert not any("house_sales_raw" in plan for plan in plans)
+    assert all("PartitionFilters: [isnotnull(_window" in plan for plan in plans)
+    lines = cleaning.type_sale_lines(spark.createDataFrame(rows, RAW_SALE_SCHEMA))
+    expected = history.corrected_sales(lines.where("id IS NOT NULL AND date IS NOT NULL")).drop("lines")
+    assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
 @pytest.mark.parametrize("stop", ["before it is ready", "while months are replaced", "before the commit"])
 def test_merge_survives_a_stop(spark, tmp_path, monkeypatch, stop):
     table, files = str(tmp_path / "current"), feed_rows()
