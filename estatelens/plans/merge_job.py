incremental_sales_merge, merge_sale_files: group new and current sales in one go

Symptom: Each merge grouped the new lines by sale, then shuffled and grouped them again together with the current sales.
Evidence: Over 3.2 million lines in 11 merges, 15.9 million rows (292 MB) were shuffled, and tasks sorted once more by month before writing.
Fix: New lines and the current sales of the months they touch are grouped once, by month first, which is also the order that the write needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1669 -> 1363 s, shuffle 3.17 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.85 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 6245 -> 5042 s, shuffle 18.97 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 45.84 -> 29.87 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1709 -> 1366 s, shuffle 3.17 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.85 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -94,8 +94,9 @@ def set_aside(spark: SparkSession, table: str, name: str, schema: str) -> DataFr
 
 
 def _winners(df: DataFrame) -> DataFrame:
+    """Grouped by month first, the sales come out in the order in which months are written."""
     best = F.max(F.struct("received_at", "price")).alias("_w")
-    return df.groupBy("id", "date").agg(best).select("id", "date", "_w.price", "_w.received_at")
+    return df.groupBy(PARTITION, "id", "date").agg(best).select("id", "date", "_w.price", "_w.received_at", PARTITION)
 
 
 def _publish(spark: SparkSession, table: str, merge: str) -> None:
@@ -153,15 +154,13 @@ def merge_sale_files(spark: SparkSession, lines: DataFrame, table: str, files: D
         n_files = new_files.count()
         if n_files == 0:
             return 0
-        fresh = _winners(new).withColumn(PARTITION, month_start("date"))
+        fresh = new.select("id", "date", "price", "received_at", month_start("date").alias(PARTITION))
         months = [r[0] for r in fresh.select(PARTITION).distinct().collect()]
         current = _data(spark, table)
         if current is not None:
-            touched = current.where(F.col(PARTITION).isin(months))
-            fresh = _winners(touched.select("id", "date", "price", "received_at").unionByName(
-                fresh.select("id", "date", "price", "received_at"))).withColumn(PARTITION, month_start("date"))
+            fresh = fresh.unionByName(current.where(F.col(PARTITION).isin(months)))
         staging = f"{table}/_staging/{merge}"
-        fresh.write.partitionBy(PARTITION).parquet(staging)
+        _winners(fresh).write.partitionBy(PARTITION).parquet(staging)
         ledger = done.unionByName(new_files) if number % WHOLE_LEDGER_EVERY == 0 else new_files
         ledger.write.parquet(f"{table}/_ledger/{merge}")
         for name, rows in (aside or {}).items():

@@ -130,6 +130,23 @@ def test_windows_are_merged_without_reading_the_feed_again(spark, tmp_path, monk
     assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+def test_a_merge_groups_new_and_current_sales_in_one_go(spark, tmp_path, monkeypatch):
+    table, files = str(tmp_path / "current"), feed_rows()
+    lines = cleaning.type_sale_lines(spark.createDataFrame([r for f in files for r in f + f], RAW_SALE_SCHEMA))
+    winners, plans = merge_job._winners, []
+
+    def watched(sales):
+        plans.append(sales._jdf.queryExecution().executedPlan().toString())
+        return winners(sales)
+
+    monkeypatch.setattr(merge_job, "_winners", watched)
+    for name in ("f2.csv", "f1.csv", "f1_resend1.csv"):
+        merge_job.merge_sale_files(spark, lines.where(F.col("src_file") == name), table)
+    assert len(plans) == 3 and not any("hashpartitioning(id" in plan for plan in plans)
+    expected = history.corrected_sales(lines.where("id IS NOT NULL AND date IS NOT NULL")).drop("lines")
+    assert sorted(merge_job.current_sales(spark, table).collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
 @pytest.mark.parametrize("stop", ["before it is ready", "while months are replaced", "before the commit"])
 def test_merge_survives_a_stop(spark, tmp_path, monkeypatch, stop):
     table, files = str(tmp_path / "current"), feed_rows()
